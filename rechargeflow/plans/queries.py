@@ -22,7 +22,7 @@ from rechargeflow.operators import facts as FX
 from rechargeflow.operators import forecast as FC
 from rechargeflow.operators import reports as R
 from rechargeflow.operators import stream_reports as S
-from rechargeflow.operators.decode import DECODED_COLUMNS, decode_messages
+from rechargeflow.operators import decode as DC
 from rechargeflow.plans import batch_jobs as BJ
 from rechargeflow.plans import stream_jobs as SJ
 from rechargeflow.sources.dictionary import dictionary_tokens, load_dictionary, read_province_lines
@@ -50,7 +50,7 @@ def _batch_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_messages(spark, table_path(data_dir, "notify_messages")))
+    return DC.decode_messages(read_messages(spark, table_path(data_dir, "notify_messages")))
 
 
 def _message_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +213,9 @@ def facts_by_day_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- messages
 
 
-def decode_messages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded into the six report fields."""
-    return _decoded(spark, data_dir).select(*DECODED_COLUMNS)
+    return _decoded(spark, data_dir).select(*DC.DECODED_COLUMNS)
 
 
 def recharge_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
