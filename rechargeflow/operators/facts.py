@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 from rechargeflow.functions import columns as C
 from rechargeflow.schema import CORRUPT_COLUMN
 
-# Largest dictionary broadcast to every task; a bigger one is joined by
-# shuffle (and adaptive execution may still broadcast it at run time).
-BROADCAST_ROW_LIMIT = 200_000
+# Largest dictionary, in bytes as estimated by the optimizer, that is
+# broadcast to every task. The estimate of a dictionary parsed from a file is
+# bounded by the file's size. A bigger dictionary is joined by shuffle, and
+# adaptive execution may still broadcast it once its real size is known.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's upper estimate of ``df``'s size, without running it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 ON_INVALID_MODES = ("quarantine", "fail")
 
@@ -29,7 +37,7 @@ def lookup_province(
     code: str = "provinceCode",
     *,
     with_known: bool = False,
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Add ``province``: the dictionary name of ``code``, else the code itself.
 
@@ -37,10 +45,10 @@ def lookup_province(
     NULL province. With ``with_known`` a ``known`` column tells whether the
     code is defined (NULL for a NULL code). Every input row is kept once,
     because dictionary codes are distinct. The dictionary is broadcast only
-    after its row count is checked against ``broadcast_row_limit``.
+    when its estimated size is within ``broadcast_byte_limit``.
     """
     dim = dictionary.select(F.col("code").alias("_dict_code"), F.col("name").alias("_dict_name"))
-    if dim.count() <= broadcast_row_limit:
+    if estimated_bytes(dim) <= broadcast_byte_limit:
         dim = F.broadcast(dim)
     joined = df.join(dim, df[code] == dim["_dict_code"], "left")
     extra = [F.coalesce(F.col("_dict_name"), F.col(code)).alias("province")]
