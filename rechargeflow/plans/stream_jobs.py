@@ -75,6 +75,7 @@ class MessageStreamConfig:
     work_dir: str
     messages: str | None = None
     province_lines: str | None = None
+    lines_format: str = "parquet"
     kafka_options: dict[str, str] | None = None
     trigger: str | None = "available_now"
     max_files_per_trigger: int | None = None
@@ -105,7 +106,7 @@ def _dictionary(spark: SparkSession, cfg: MessageStreamConfig) -> DataFrame:
     if cfg.province_lines is None:
         raise ValueError("this job needs the province dictionary")
     # Loaded and materialised once when the job starts.
-    return load_dictionary(spark, cfg.province_lines, materialize=True)
+    return load_dictionary(spark, cfg.province_lines, cfg.lines_format, materialize=True)
 
 
 def _start_quarantine(spark: SparkSession, cfg: MessageStreamConfig, decoded: DataFrame) -> list:
