@@ -79,17 +79,20 @@ def hourly_order_forecast(
     )
     day_text = next_day.strftime("%Y%m%d")
     hod = F.lpad(F.col("hour_of_day").cast("string"), 2, "0")
-    return (
-        grid.join(per_hour, ["province", "hour_of_day"], "left")
-        .join(per_province, "province", "left")
+    # Province keys may be NULL (lines without a code), so joins are null-safe.
+    ph = per_hour.withColumnRenamed("province", "_p1").withColumnRenamed("hour_of_day", "_h1")
+    pp = per_province.withColumnRenamed("province", "_p2")
+    joined = (
+        grid.join(ph, grid["province"].eqNullSafe(ph["_p1"]) & (grid["hour_of_day"] == ph["_h1"]), "left")
+        .join(pp, grid["province"].eqNullSafe(pp["_p2"]), "left")
         .join(F.broadcast(network_share), "hour_of_day", "left")
-        .select(
-            "province",
-            F.lit(day_text).alias("day"),
-            F.concat(F.lit(day_text), hod).alias("hour"),
-            hod.alias("hour_of_day"),
-            (F.col("level") * profile).cast("double").alias("forecast_orders"),
-        )
+    )
+    return joined.select(
+        "province",
+        F.lit(day_text).alias("day"),
+        F.concat(F.lit(day_text), hod).alias("hour"),
+        hod.alias("hour_of_day"),
+        (F.col("level") * profile).cast("double").alias("forecast_orders"),
     )
 
 
