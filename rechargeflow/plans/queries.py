@@ -108,66 +108,82 @@ def province_enriched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes used by valid log lines that the dictionary does not define, with line and failure counts."""
     return R.unknown_province_codes(_batch_facts(spark, data_dir), _dictionary(spark, data_dir))
 
 
 def duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids found on several valid log lines, whether the lines are identical, and the amount they add."""
     return R.duplicate_requests(_batch_facts(spark, data_dir))
 
 
 def service_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid log lines per day and lower-cased service name, flagging recharge notifications."""
     return R.service_mix_daily(_batch_facts(spark, data_dir))
 
 
 def province_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: all orders, failures and failure rate over the batch logs."""
     return R.province_failure_rate(_batch_facts(spark, data_dir))
 
 
 def province_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and hour: all orders and the successful amount over the batch logs."""
     return R.province_hourly(_batch_facts(spark, data_dir))
 
 
 def province_minutely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and minute: all orders and the successful amount over the batch logs."""
     return R.province_minutely(_batch_facts(spark, data_dir))
 
 
 def daily_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide orders, failures and failure rate per day over the batch logs."""
     return R.daily_failure_rate(_batch_facts(spark, data_dir))
 
 
 def province_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and province: orders, successes, failures, successful amount and success rate."""
     return R.province_daily_overview(_batch_facts(spark, data_dir))
 
 
 def failure_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and result code: failed orders and their share of the province's failures."""
     return R.failure_code_breakdown(_batch_facts(spark, data_dir))
 
 
 def peak_minute_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the network-wide minute with most orders (earliest on a tie)."""
     return R.peak_minute_per_day(_batch_facts(spark, data_dir))
 
 
 def province_failure_rate_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All provinces ranked by failure rate, worst first, then by orders and name."""
     return R.province_failure_rate_rank(_batch_facts(spark, data_dir))
 
 
 def top_provinces_by_amount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the three provinces with the largest successful amount."""
     return R.top_provinces_by_amount_daily(_batch_facts(spark, data_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and hour of day: orders, successes and number of days seen."""
     return R.hour_of_day_profile(_batch_facts(spark, data_dir))
 
 
 def fee_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fee value of successful orders: how many paid it and the total paid."""
     return R.fee_value_counts(_batch_facts(spark, data_dir))
 
 
 def approx_distinct_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: exact valid lines and an estimate of distinct request ids."""
     return R.approx_distinct_requests_daily(_batch_facts(spark, data_dir))
 
 
 def failure_rate_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province-hours whose failures are far above the province's overall failure rate."""
     return R.failure_rate_spike_hours(_batch_facts(spark, data_dir))
 
 
@@ -191,21 +207,25 @@ def _log_job(spark: SparkSession, data_dir: str, name: str) -> BJ.LogJobConfig:
 
 
 def province_failure_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch job: per-province orders and failure rate appended to its table; the table read back."""
     target = BJ.province_failure_report_job(spark, _log_job(spark, data_dir, "province_failure_report"))
     return BJ.read_failure_table(spark, target)
 
 
 def province_hourly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch job: orders and amount per province-hour label appended to its table; read back."""
     target = BJ.province_hourly_report_job(spark, _log_job(spark, data_dir, "province_hourly_report"))
     return BJ.read_label_table(spark, target)
 
 
 def province_minutely_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch job: orders and amount per province-minute label appended to its table; read back."""
     target = BJ.province_minutely_report_job(spark, _log_job(spark, data_dir, "province_minutely_report"))
     return BJ.read_label_table(spark, target)
 
 
 def facts_by_day_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows written one folder per day (reruns replace their days); the table read back."""
     target = BJ.facts_by_day_export(spark, _log_job(spark, data_dir, "facts_by_day"))
     return BJ.read_fact_table(spark, target).select(*FX.BATCH_FACT_COLUMNS)
 
@@ -219,100 +239,124 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recharge_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact row per valid recharge message: buckets, province, measures and durations."""
     return _message_facts(spark, data_dir).select(*FX.STREAM_FACT_COLUMNS)
 
 
 def message_validation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every faulty message with the first reason that applies."""
     return FX.message_rejects(_decoded(spark, data_dir))
 
 
 def recharge_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end times and durations of every recharge message fact."""
     return _message_facts(spark, data_dir).select(
         "msg_id", "start_ts", "end_ts", "duration_ms", "duration_ticks"
     )
 
 
 def daily_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successful fees truncated to whole units, then summed."""
     return S.daily_amount(_message_facts(spark, data_dir))
 
 
 def hourly_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: successful recharges, zero for hours with only failures."""
     return S.hourly_success_count(_message_facts(spark, data_dir))
 
 
 def hourly_success_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: exact successful amount as a double."""
     return S.hourly_success_amount(_message_facts(spark, data_dir))
 
 
 def hourly_province_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and province with a failure: failed recharges."""
     return S.hourly_province_failures(_message_facts(spark, data_dir))
 
 
 def daily_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successful recharges."""
     return S.daily_success_count(_message_facts(spark, data_dir))
 
 
 def network_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: orders, successes and truncated successful amount."""
     return S.network_daily_overview(_message_facts(spark, data_dir))
 
 
 def total_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recharge message facts since the start."""
     return S.total_order_count(_message_facts(spark, data_dir))
 
 
 def province_success_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: successes among counted recharge messages, zeros kept."""
     return S.province_success_count(_counted(spark, data_dir))
 
 
 def province_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: counted messages, successes and success rate."""
     return S.province_success_rate(_counted(spark, data_dir))
 
 
 def province_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-province successes in ascending province order."""
     return S.province_sorted(S.province_success_count(_counted(spark, data_dir)))
 
 
 def province_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten provinces with most successes."""
     return S.province_top(S.province_success_count(_counted(spark, data_dir)), 10)
 
 
 def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per hour next to the previous clock hour's orders and the change."""
     return S.hour_over_hour_change(_message_facts(spark, data_dir))
 
 
 def cumulative_daily_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: successful amount and the running total within its day."""
     return S.cumulative_daily_amount(_message_facts(spark, data_dir))
 
 
 def duration_stats_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: count, min, max and mean duration of timed successes."""
     return S.duration_stats_by_province(_message_facts(spark, data_dir))
 
 
 def longest_recharges_top100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred timed successes that took longest, ranked."""
     return S.longest_recharges(_message_facts(spark, data_dir), 100)
 
 
 def negative_duration_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful recharges notified before they were requested."""
     return S.negative_duration_records(_message_facts(spark, data_dir))
 
 
 def first_last_order_per_province_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and province: first and last request time and orders."""
     return S.first_last_order_per_province_day(_message_facts(spark, data_dir))
 
 
 def approx_duration_quantiles_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: exact count and approximate median and 95th percentile duration."""
     return S.approx_duration_quantiles_by_province(_message_facts(spark, data_dir))
 
 
 def partition_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queue partition: records, offset range and latest broker time."""
     return S.partition_offsets_summary(read_messages(spark, table_path(data_dir, "notify_messages")))
 
 
 def message_lateness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: timed messages, those arriving after their hour ended, worst lateness."""
     return S.message_lateness_by_day(_message_facts(spark, data_dir))
 
 
 def daily_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: truncated and exact successful amounts and the gap between them."""
     return S.daily_amount_reconciliation(_message_facts(spark, data_dir))
 
 
@@ -334,24 +378,28 @@ def _finish(job) -> None:
 
 
 def daily_amount_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: daily truncated amounts kept as absolute totals in the counter hash; read back."""
     job = SJ.daily_amount_stream_job(spark, message_stream_config(spark, data_dir, "daily_amount"))
     _finish(job)
     return SJ.read_hashes(spark, job)
 
 
 def hourly_success_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: hourly successes upserted by hour; the table read back."""
     job = SJ.hourly_success_count_stream_job(spark, message_stream_config(spark, data_dir, "succ_num"))
     _finish(job)
     return SJ.read_succ_num(spark, job)
 
 
 def hourly_success_amount_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: hourly successful amounts upserted by hour; the table read back."""
     job = SJ.hourly_success_amount_stream_job(spark, message_stream_config(spark, data_dir, "succ_money"))
     _finish(job)
     return SJ.read_succ_money(spark, job)
 
 
 def hourly_province_failures_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: failures upserted by hour--province label; the table read back."""
     job = SJ.hourly_province_failures_stream_job(
         spark, message_stream_config(spark, data_dir, "fail_province")
     )
@@ -360,6 +408,7 @@ def hourly_province_failures_stream_job(spark: SparkSession, data_dir: str) -> D
 
 
 def province_success_snapshot_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: per-batch snapshots of province successes; the table read back."""
     job = SJ.province_success_snapshot_stream_job(
         spark, message_stream_config(spark, data_dir, "province_snapshot")
     )
@@ -368,12 +417,14 @@ def province_success_snapshot_stream_job(spark: SparkSession, data_dir: str) ->
 
 
 def total_orders_scalar_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: running order total stored under sumOrders; the store read back."""
     job = SJ.total_orders_stream_job(spark, message_stream_config(spark, data_dir, "total_orders"))
     _finish(job)
     return SJ.read_scalars(spark, job)
 
 
 def microbatch_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: orders in each micro-batch stored by batch id; the table read back."""
     job = SJ.microbatch_order_count_stream_job(
         spark, message_stream_config(spark, data_dir, "batch_orders")
     )
