@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rechargeflow.functions import columns as C
 from rechargeflow.operators.ranking import global_rank
-from rechargeflow.schema import LOG_FIELDS
+from rechargeflow.schema import CORRUPT_COLUMN, LOG_FIELDS
 
 
 def _amount(col: str = "paid") -> F.Column:
@@ -166,19 +166,36 @@ def unknown_province_codes(facts: DataFrame, dictionary: DataFrame) -> DataFrame
     return used.join(codes, "provinceCode", "left_anti")
 
 
+def line_fingerprint(columns: tuple[str, ...] = LOG_FIELDS) -> list[F.Column]:
+    """Two independent hashes (64 and 32 bits) of whole log lines.
+
+    A mask of which fields are NULL is hashed too, so moving a NULL to
+    another field changes the fingerprint. Lines with equal fingerprints are
+    equal except with probability about 2^-96 per pair, which lets grouping
+    compare whole lines by shuffling 12 bytes instead of the lines.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    fields = [mask] + [F.col(c) for c in columns]
+    return [F.xxhash64(*fields).alias("_h1"), F.hash(*fields).alias("_h2")]
+
+
 def duplicate_requests(facts: DataFrame) -> DataFrame:
     """Request ids on two or more fact rows, the extra amount they add.
 
-    ``identical`` compares whole log lines: the smallest and largest line of
-    a request id are equal exactly when all its lines are equal.
+    ``identical`` compares whole log lines through their fingerprints: all
+    lines of a request id are equal when the smallest and largest of each
+    hash agree. The aggregation stays a hash aggregation over numbers, so
+    no line text is shuffled.
     """
-    line = F.struct(*[F.col(c) for c in LOG_FIELDS])
     return (
-        facts.groupBy("requestId")
+        facts.select("requestId", "paid", *line_fingerprint())
+        .groupBy("requestId")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.min(line).alias("_lo"),
-            F.max(line).alias("_hi"),
+            F.min("_h1").alias("_lo1"),
+            F.max("_h1").alias("_hi1"),
+            F.min("_h2").alias("_lo2"),
+            F.max("_h2").alias("_hi2"),
             F.sum("paid").alias("_total"),
             F.max("paid").alias("_top"),
         )
@@ -186,15 +203,27 @@ def duplicate_requests(facts: DataFrame) -> DataFrame:
         .select(
             "requestId",
             "occurrences",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            ((F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))).alias("identical"),
             (F.col("_total") - F.col("_top")).cast("double").alias("extra_amount"),
         )
     )
 
 
+# Columns a fact is built from; repeated lines are found by these exactly
+# plus the fingerprint of the whole line.
+_FACT_INPUTS = ("serviceName", "requestId", "chargefee", "bussinessRst", "provinceCode", CORRUPT_COLUMN)
+
+
 def distinct_lines(logs: DataFrame) -> DataFrame:
-    """Log lines equal in every column kept once (map-side combined)."""
-    return logs.dropDuplicates()
+    """Log lines equal in every column kept once.
+
+    Lines are grouped by the fields facts are built from, compared exactly,
+    and by the fingerprint of the whole line, so long free-text fields are
+    hashed in place and never shuffled. Partial aggregation drops repeats
+    before the shuffle.
+    """
+    keyed = logs.select(*_FACT_INPUTS, *line_fingerprint(LOG_FIELDS + (CORRUPT_COLUMN,)))
+    return keyed.dropDuplicates().drop("_h1", "_h2")
 
 
 def failure_rate_spike_hours(

@@ -102,10 +102,11 @@ def province_top(success_counts: DataFrame, n: int = 10) -> DataFrame:
 def hour_over_hour_change(facts: DataFrame) -> DataFrame:
     """Orders per hour next to the previous clock hour's orders.
 
-    The previous hour is found by an equi-join of the per-hour totals with
-    themselves on the hour one hour earlier, so no task has to see the whole
-    time line. ``prev_orders`` is 0 for an hour without facts and NULL when
-    the hour text is not a real date and hour.
+    Each per-hour total is sent both to its own hour and to the next clock
+    hour, then summed again: a second aggregation over one row per hour
+    replaces a self-join, so the facts are read once. ``prev_orders`` is 0
+    for an hour without facts before it and NULL when the hour text is not a
+    real date and hour.
     """
     per_hour = facts.groupBy("hour").agg(_orders().alias("orders"))
     h = F.col("hour")
@@ -117,18 +118,30 @@ def hour_over_hour_change(facts: DataFrame) -> DataFrame:
     # session time zone; text that is not 10 digits of a real hour is NULL.
     hour_ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0))
     strict = F.when(h.rlike(r"^[0-9]{10}$"), hour_ts)
-    current = per_hour.withColumn(
-        "_prev_hour", F.date_format(strict - F.expr("INTERVAL 1 HOUR"), "yyyyMMddHH")
+    next_hour = F.date_format(strict + F.expr("INTERVAL 1 HOUR"), "yyyyMMddHH")
+    zero = F.lit(0).cast("bigint")
+    both = per_hour.select(
+        F.explode(
+            F.array(
+                F.struct(h.alias("k"), F.col("orders").alias("o"), zero.alias("p"), F.lit(True).alias("seen"),
+                         strict.isNotNull().alias("real")),
+                F.struct(next_hour.alias("k"), zero.alias("o"), F.col("orders").alias("p"), F.lit(False).alias("seen"),
+                         F.lit(True).alias("real")),
+            )
+        ).alias("e")
+    ).where(F.col("e.k").isNotNull())
+    summed = both.groupBy(F.col("e.k").alias("hour")).agg(
+        F.sum("e.o").alias("orders"),
+        F.sum("e.p").alias("_prev"),
+        F.max(F.col("e.seen").cast("int")).alias("_seen"),
+        F.min(F.col("e.real").cast("int")).alias("_real"),
     )
-    previous = per_hour.select(F.col("hour").alias("_prev_hour"), F.col("orders").alias("_prev"))
-    prev_orders = F.when(
-        F.col("_prev_hour").isNotNull(), F.coalesce(F.col("_prev"), F.lit(0).cast("bigint"))
-    )
-    return current.join(previous, "_prev_hour", "left").select(
+    prev_orders = F.when(F.col("_real") == 1, F.col("_prev"))
+    return summed.where(F.col("_seen") == 1).select(
         "hour",
-        "orders",
-        prev_orders.alias("prev_orders"),
-        (F.col("orders") - prev_orders).alias("change"),
+        F.col("orders").cast("bigint").alias("orders"),
+        prev_orders.cast("bigint").alias("prev_orders"),
+        (F.col("orders") - prev_orders).cast("bigint").alias("change"),
     )
 
 
