@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargeflow.config import checkpoint_root
 
 BUCKET_COLUMN = "_bucket"
 DEFAULT_BUCKETS = 16
@@ -112,8 +111,11 @@ def merge_by_key(
     """Upsert ``df`` into the target by ``keys`` (NULL keys match each other).
 
     ``df`` must hold at most one row per key. Only the hash buckets touched
-    by ``df`` are read and rewritten; the merged rows are checkpointed first
-    so the rewrite never reads the files it replaces.
+    by ``df`` are read and rewritten, in one job: a dynamic partition
+    overwrite writes the new files to a staging folder and swaps bucket
+    folders only when every task has finished reading the old ones. If the
+    job fails during that swap, writing the same rows again completes it,
+    because the rows are absolute values.
     """
     if isinstance(target, JdbcTarget):
         _merge_jdbc(df, target)
@@ -137,6 +139,7 @@ def merge_by_key(
         match = cond if match is None else match & cond
     match = match & (current[BUCKET_COLUMN] == updates[BUCKET_COLUMN])
     kept = current.join(updates, match, "left_anti")
-    checkpoint_root(spark)
-    merged = kept.unionByName(updates).checkpoint(eager=True)
+    # One writer per bucket keeps each bucket a single file, so later merges
+    # and reads do not open a growing number of small files.
+    merged = kept.unionByName(updates).repartition(BUCKET_COLUMN)
     replace_partitions(merged, target, [BUCKET_COLUMN])
