@@ -504,3 +504,55 @@ FROM mfacts WHERE failure = 1 GROUP BY hour || '--' || coalesce(province, 'null'
 TOTAL_ORDERS_SCALAR_SINK_SQL = _with(
     MESSAGE_FACTS_CTE, "SELECT 'sumOrders' AS name, count(*)::BIGINT AS value FROM mfacts"
 )
+
+# ------------------------------------------------------ building blocks
+
+TIME_BUCKETS_SQL = """
+SELECT orderId, requestId, substr(requestId, 1, 8) AS day, substr(requestId, 1, 10) AS hour,
+       substr(requestId, 1, 12) AS minute, substr(requestId, 1, 17) AS start_text
+FROM recharge_log WHERE requestId IS NOT NULL"""
+
+FEE_CAST_SQL = rf"""
+SELECT orderId, chargefee,
+       CASE WHEN regexp_full_match(trim(chargefee), '{_FEE_RE}') THEN CAST(trim(chargefee) AS DECIMAL(18,2)) END AS fee
+FROM recharge_log"""
+
+FEE_TRUNCATE_SQL = _with(MESSAGE_FACTS_CTE, "SELECT msg_id, success, fee, paid_units AS fee_units FROM mfacts")
+
+OUTCOME_MEASURES_SQL = _with(
+    LOG_FACTS_CTE, "SELECT orderId, bussinessRst, success, failure, fee, paid FROM facts"
+)
+
+REPORT_LABELS_SQL = _with(
+    LOG_FACTS_CTE,
+    """
+SELECT orderId, coalesce(province, 'null') || '-' || hour AS province_hour,
+       coalesce(province, 'null') || '-' || minute AS province_minute,
+       hour || '--' || coalesce(province, 'null') AS hour_province
+FROM facts""",
+)
+
+RECHARGE_NOTIFICATIONS_SQL = _with(
+    DECODED_CTE,
+    """
+SELECT msg_id, kafka_partition, msg_offset, broker_ts, is_json, serviceName, requestId, receiveNotifyTime,
+       chargefee, bussinessRst, provinceCode
+FROM decoded WHERE is_json AND lower(serviceName) = 'rechargenotifyreq'""",
+)
+
+FAILED_ORDERS_SQL = _with(
+    MESSAGE_FACTS_CTE, "SELECT msg_id, hour, province, bussinessRst FROM mfacts WHERE failure = 1"
+)
+
+EVENT_TIMESTAMPS_SQL = _with(
+    DECODED_CTE,
+    """
+SELECT msg_id, requestId, receiveNotifyTime,
+       CASE WHEN regexp_full_match(substr(requestId, 1, 17), '[0-9]{17}')
+            THEN try_strptime(substr(requestId, 1, 17), '%Y%m%d%H%M%S%g') END AS start_ts,
+       CASE WHEN regexp_full_match(receiveNotifyTime, '[0-9]{17}')
+            THEN try_strptime(receiveNotifyTime, '%Y%m%d%H%M%S%g') END AS end_ts
+FROM decoded WHERE is_json""",
+)
+
+CONSUMED_MESSAGES_SQL = "SELECT * FROM notify_messages"

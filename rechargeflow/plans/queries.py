@@ -430,3 +430,99 @@ def microbatch_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _finish(job)
     return SJ.read_batch_counts(spark, job)
+
+
+# ------------------------------------------------------ building blocks
+
+
+def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, hour, minute and start-time text of every log line with a request id."""
+    from rechargeflow.functions import columns as C
+
+    return _logs(spark, data_dir).where(F.col("requestId").isNotNull()).select(
+        "orderId",
+        "requestId",
+        C.day_of().alias("day"),
+        C.hour_of().alias("hour"),
+        C.minute_of().alias("minute"),
+        C.start_text().alias("start_text"),
+    )
+
+
+def fee_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log line's fee text and its two-decimal value (NULL when invalid)."""
+    from rechargeflow.functions import columns as C
+
+    return _logs(spark, data_dir).select("orderId", "chargefee", C.fee_value("chargefee").alias("fee"))
+
+
+def fee_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message fact's fee and, on success, that fee truncated toward zero."""
+    from rechargeflow.functions import columns as C
+
+    return _message_facts(spark, data_dir).select(
+        "msg_id", "success", "fee", C.truncated_paid("success", "fee").alias("fee_units")
+    )
+
+
+def outcome_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid log line's result code with its success, failure, fee and paid amount."""
+    return _batch_facts(spark, data_dir).select(
+        "orderId", "bussinessRst", "success", "failure", "fee", "paid"
+    )
+
+
+def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table labels of each valid log line: province-hour, province-minute and
+    hour--province, a NULL province printed as null."""
+    from rechargeflow.functions import columns as C
+
+    return _batch_facts(spark, data_dir).select(
+        "orderId",
+        C.label("province", "hour", sep="-").alias("province_hour"),
+        C.label("province", "minute", sep="-").alias("province_minute"),
+        C.label("hour", "province", sep="--").alias("hour_province"),
+    )
+
+
+def recharge_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages kept by the recharge filter (service name, any letter case)."""
+    from rechargeflow.functions import columns as C
+
+    return _decoded(spark, data_dir).where(F.col("is_json") & C.is_recharge()).select(
+        *DC.DECODED_COLUMNS
+    )
+
+
+def failed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message fact rows of failed recharges, the input of the failure counts."""
+    return _message_facts(spark, data_dir).where(F.col("failure") == 1).select(
+        "msg_id", "hour", "province", "bussinessRst"
+    )
+
+
+def event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end times of every JSON message, parsed strictly as UTC
+    (NULL for text that is not 17 digits of a real time)."""
+    from rechargeflow.functions import columns as C
+
+    return _decoded(spark, data_dir).where(F.col("is_json")).select(
+        "msg_id",
+        "requestId",
+        "receiveNotifyTime",
+        C.strict_timestamp(C.start_text()).alias("start_ts"),
+        C.strict_timestamp(F.col("receiveNotifyTime")).alias("end_ts"),
+    )
+
+
+def consumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored message read as a stream from the earliest record and
+    appended by a file sink; the sink read back."""
+    from rechargeflow.schema import MESSAGE_SCHEMA
+    from rechargeflow.sources.messages import read_message_stream
+    from rechargeflow.streaming.runner import start_file_stream
+
+    work = run_folder(spark, "consumed_messages")
+    stream = read_message_stream(spark, table_path(data_dir, "notify_messages"))
+    start_file_stream(stream, f"{work}/messages", checkpoint=f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/messages")
