@@ -34,20 +34,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     When the value is NULL or not a JSON object, ``is_json`` is false and all
     six fields are NULL. Message position columns and ``value`` are kept.
     Works on batch and streaming DataFrames.
+
+    The parsed value and the decoded fields are each produced by a
+    one-element ``explode``. The optimizer cannot fold later filters and
+    projections through a generator, so every message is parsed exactly once
+    however many checks and measures read its fields.
     """
     parsed = F.from_json(
         F.col("value"),
         _PARSE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
-    staged = messages.withColumn("_parsed", parsed)
+    keep = list(messages.columns)
+    staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
     is_json = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
     fields = [
         F.when(is_json, _as_written(F.col("value"), name, F.col(f"_parsed.{name}"))).alias(name)
         for name in REPORT_FIELDS
     ]
-    keep = [c for c in messages.columns]
-    return staged.select(*keep, is_json.alias("is_json"), *fields)
+    decoded = F.struct(is_json.alias("is_json"), *fields)
+    return staged.select(*keep, F.explode(F.array(decoded)).alias("_decoded")).select(*keep, "_decoded.*")
 
 
 DECODED_COLUMNS = (

@@ -44,3 +44,8 @@ def test_aggregations_combine_before_shuffle(spark, small_dir):
 def test_top_k_keeps_k_rows_per_task(spark, small_dir):
     text = plan(Q.province_top10(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_messages_are_parsed_once(spark, small_dir):
+    text = plan(Q.recharge_facts_stream(spark, small_dir))
+    assert text.count("from_json(") == 1
