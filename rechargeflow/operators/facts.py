@@ -23,9 +23,16 @@ from rechargeflow.schema import CORRUPT_COLUMN
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's upper estimate of ``df``'s size, without running it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's upper estimate of ``df``'s size, without running it.
+
+    None when the session does not expose the optimized plan (for example a
+    remote session); the join is then left to adaptive execution.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return None
 
 
 ON_INVALID_MODES = ("quarantine", "fail")
@@ -48,7 +55,8 @@ def lookup_province(
     when its estimated size is within ``broadcast_byte_limit``.
     """
     dim = dictionary.select(F.col("code").alias("_dict_code"), F.col("name").alias("_dict_name"))
-    if estimated_bytes(dim) <= broadcast_byte_limit:
+    size = estimated_bytes(dim)
+    if size is not None and size <= broadcast_byte_limit:
         dim = F.broadcast(dim)
     joined = df.join(dim, df[code] == dim["_dict_code"], "left")
     extra = [F.coalesce(F.col("_dict_name"), F.col(code)).alias("province")]
