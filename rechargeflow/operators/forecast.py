@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
@@ -49,7 +49,13 @@ def hourly_order_forecast(
     the model learns from; the forecast is for the day after it. Returns
     ``province, day, hour, hour_of_day, forecast_orders``.
     """
-    hourly = _hourly_orders(facts)
+    from rechargeflow.config import checkpoint_root
+
+    checkpoint_root(facts.sparkSession)
+    # The per-province hourly totals are small (provinces times hours) and
+    # feed five computations; writing them once to the checkpoint folder
+    # reads the facts a single time.
+    hourly = _hourly_orders(facts).checkpoint(eager=True)
     if last_day is None:
         last_day = hourly.agg(F.max("date")).first()[0]
     else:
@@ -67,11 +73,12 @@ def hourly_order_forecast(
         .agg((F.sum("orders") / F.lit(float(window_days))).alias("level"))
     )
     per_hour = hourly.groupBy("province", "hour_of_day").agg(F.sum("orders").alias("n_ph"))
-    per_province = hourly.groupBy("province").agg(F.sum("orders").alias("n_p"))
+    per_province = per_hour.groupBy("province").agg(F.sum("n_ph").alias("n_p"))
     # The network profile has one row per hour of day: 24 rows at most.
-    network = hourly.groupBy("hour_of_day").agg(F.sum("orders").alias("n_h"))
+    network = per_hour.groupBy("hour_of_day").agg(F.sum("n_ph").alias("n_h"))
+    everything = Window.partitionBy(F.lit(1))
     network_share = network.select(
-        "hour_of_day", (F.col("n_h") / F.sum("n_h").over(_whole())).alias("share")
+        "hour_of_day", (F.col("n_h") / F.sum("n_h").over(everything)).alias("share")
     )
     grid = level.select("province", "level", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("hour_of_day"))
     profile = (F.coalesce(F.col("n_ph"), F.lit(0)) + F.lit(shrink) * F.coalesce(F.col("share"), F.lit(0.0))) / (
@@ -95,9 +102,3 @@ def hourly_order_forecast(
         (F.col("level") * profile).cast("double").alias("forecast_orders"),
     )
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    # Over the 24-row network profile only.
-    return Window.partitionBy(F.lit(1))

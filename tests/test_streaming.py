@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rechargeflow.operators import facts as FX
 from rechargeflow.operators import stream_reports as S
