@@ -244,8 +244,11 @@ def recharge_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_validation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faulty message with the first reason that applies."""
-    return FX.message_rejects(_decoded(spark, data_dir))
+    """Every faulty message with the first reason that applies, appended to a
+    quarantine table by a stream over the stored messages; the table read back."""
+    job = SJ.message_quarantine_job(spark, message_stream_config(spark, data_dir, "message_quarantine"))
+    job.await_completion()
+    return SJ.read_quarantine(spark, job)
 
 
 def recharge_duration(spark: SparkSession, data_dir: str) -> DataFrame:

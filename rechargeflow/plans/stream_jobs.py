@@ -28,7 +28,13 @@ from rechargeflow.sinks.stores import hash_rows, read_hash_store, read_scalar_st
 from rechargeflow.sinks.tables import merge_by_key, read_table, replace_partitions
 from rechargeflow.sources.dictionary import load_dictionary
 from rechargeflow.sources.messages import read_message_stream
-from rechargeflow.streaming.runner import BatchWriter, StreamJob, start_batch_stream, start_file_stream
+from rechargeflow.streaming.runner import (
+    BatchWriter,
+    StreamJob,
+    start_batch_stream,
+    start_file_stream,
+    trigger_options,
+)
 
 SUCC_NUM_SCHEMA = T.StructType(
     [T.StructField("hour", T.StringType()), T.StructField("successes", T.IntegerType())]
@@ -264,6 +270,31 @@ def microbatch_order_count_stream_job(
                 output_mode="append", name="microbatch_order_count", deliver=deliver)
 
 
+def message_quarantine_job(spark: SparkSession, cfg: MessageStreamConfig) -> StreamJob:
+    """Append every faulty message, with the first reason, to the quarantine.
+
+    With ``on_invalid="fail"`` nothing is written: the query fails at the
+    first faulty message instead.
+    """
+    decoded = _decoded_stream(spark, cfg)
+    if cfg.on_invalid == "fail":
+        from rechargeflow.operators.facts import valid_recharge_messages
+
+        checked = valid_recharge_messages(decoded, "fail").select("msg_id")
+        query = (
+            checked.writeStream.format("noop")
+            .option("checkpointLocation", cfg.path("checkpoints", "quarantine_check"))
+            .trigger(**trigger_options(cfg.trigger))
+            .start()
+        )
+        return StreamJob(queries=[query], target=cfg.path("quarantine", "messages"),
+                         checkpoint=cfg.path("checkpoints", "quarantine_check"))
+    queries = _start_quarantine(spark, cfg, decoded)
+    return StreamJob(queries=queries, target=cfg.path("quarantine", "messages"),
+                     checkpoint=cfg.path("checkpoints", "quarantine"),
+                     quarantine=cfg.path("quarantine", "messages"))
+
+
 # ------------------------------------------------------------- reading back
 
 

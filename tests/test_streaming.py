@@ -167,3 +167,23 @@ def test_fail_mode_stops_the_stream(spark, scratch):
     with pytest.raises(Exception):
         job.await_completion()
     job.stop()
+
+
+def test_quarantine_job_and_fail_mode(spark, scratch):
+    import datetime as dt
+    from rechargeflow.schema import MESSAGE_SCHEMA
+
+    cfg = _config(spark, scratch, BATCHES)
+    # A made-up message that is not JSON, stored as a third file.
+    spark.createDataFrame([(11, "t", 0, 10, dt.datetime(2017, 4, 13), None, "not json")],
+                          MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/batch002")
+    job = SJ.message_quarantine_job(spark, cfg)
+    job.await_completion()
+    assert [(r.msg_id, r.reason, r.value) for r in SJ.read_quarantine(spark, job).collect()] == [
+        (11, "bad_json", "not json")
+    ]
+    failing = SJ.message_quarantine_job(spark, SJ.MessageStreamConfig(**{**cfg.__dict__, "work_dir": f"{scratch}/w2",
+                                                                         "on_invalid": "fail"}))
+    with pytest.raises(Exception):
+        failing.await_completion()
+    failing.stop()
