@@ -83,37 +83,49 @@ def _check_mode(on_invalid: str) -> None:
 # ---------------------------------------------------------------- batch logs
 
 
-def log_reject_reason() -> Column:
-    """First reason a log line cannot become a fact, or NULL when it can."""
+def log_reject_reason(recharge_only: bool = False) -> Column:
+    """First reason a log line cannot become a fact, or NULL when it can.
+
+    With ``recharge_only`` a line without a service name is a fault
+    (``no_service``) and lines of other services are left out without being
+    faults, as for messages.
+    """
+    reason = F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.lit("bad_json"))
+    if recharge_only:
+        reason = reason.when(F.col("serviceName").isNull(), F.lit("no_service")).when(
+            ~C.is_recharge(), F.lit(None).cast("string")
+        )
     return (
-        F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.lit("bad_json"))
-        .when(F.col("requestId").isNull() | (F.length("requestId") < 12), F.lit("bad_request_id"))
+        reason.when(F.col("requestId").isNull() | (F.length("requestId") < 12), F.lit("bad_request_id"))
         .when(C.fee_value("chargefee").isNull(), F.lit("bad_fee"))
         .when(F.col("bussinessRst").isNull(), F.lit("no_result"))
     )
 
 
-def log_rejects(logs: DataFrame) -> DataFrame:
+def log_rejects(logs: DataFrame, recharge_only: bool = False) -> DataFrame:
     """Every log line that cannot become a fact, with the first reason."""
     return (
-        logs.withColumn("reason", log_reject_reason())
+        logs.withColumn("reason", log_reject_reason(recharge_only))
         .where(F.col("reason").isNotNull())
         .select("reason", "orderId", "requestId", "chargefee", F.col(CORRUPT_COLUMN).alias("raw"))
     )
 
 
-def valid_logs(logs: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+def valid_logs(logs: DataFrame, on_invalid: str = "quarantine", recharge_only: bool = False) -> DataFrame:
     """Log lines that can become facts, with their measures but no province.
 
-    ``on_invalid="fail"`` makes the job fail at the first invalid line
-    instead of leaving it out.
+    Every service counts unless ``recharge_only`` keeps recharge
+    notifications alone. ``on_invalid="fail"`` makes the job fail at the
+    first invalid line instead of leaving it out.
     """
     _check_mode(on_invalid)
-    reason = log_reject_reason()
+    reason = log_reject_reason(recharge_only)
     if on_invalid == "fail":
         kept = _fail_on(logs, reason, "recharge log line")
     else:
         kept = logs.where(reason.isNull())
+    if recharge_only:
+        kept = kept.where(C.is_recharge())
     success = C.success_flag("bussinessRst")
     fee = C.fee_value("chargefee")
     return kept.select(
@@ -129,10 +141,10 @@ def valid_logs(logs: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
 
 
 def batch_fact_rows(
-    logs: DataFrame, dictionary: DataFrame, on_invalid: str = "quarantine"
+    logs: DataFrame, dictionary: DataFrame, on_invalid: str = "quarantine", recharge_only: bool = False
 ) -> DataFrame:
     """Valid log lines with measures and province name (all source columns kept)."""
-    return lookup_province(valid_logs(logs, on_invalid), dictionary)
+    return lookup_province(valid_logs(logs, on_invalid, recharge_only), dictionary)
 
 
 BATCH_FACT_COLUMNS = (

@@ -154,3 +154,16 @@ def test_message_fail_mode_raises(spark, tmp_path):
     dictionary = load_dictionary(spark, golden.write_dictionary(str(tmp_path)), "text")
     with pytest.raises(PySparkException):
         FX.stream_fact_rows(decoded, dictionary, on_invalid="fail").collect()
+
+
+def test_recharge_only_batch_facts(spark, scratch, dictionary):
+    from rechargeflow.operators import reports as R
+
+    recs = list(golden.RECORDS) + [changed(serviceName=_MISSING)]
+    logs = read_recharge_log(spark, golden.write_logs(scratch, recs), "json")
+    every = R.province_failure_rate(FX.batch_fact_rows(logs, dictionary)).collect()
+    only = R.province_failure_rate(FX.batch_fact_rows(logs, dictionary, recharge_only=True)).collect()
+    assert {r.province: r.orders for r in every} == {"北京": 6, "Guangdong": 3, "Tianjin": 1, "999": 1}
+    assert {r.province: r.orders for r in only} == {"北京": 5, "Guangdong": 2, "Tianjin": 1, "999": 1}
+    assert [r.reason for r in FX.log_rejects(logs, recharge_only=True).collect()] == ["no_service"]
+    assert FX.log_rejects(logs).count() == 0
