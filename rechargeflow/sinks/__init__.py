@@ -12,6 +12,7 @@ from rechargeflow.sinks.stores import (
     read_hash_store,
     read_scalar_store,
     write_hash_totals,
+    write_hash_totals_to_redis,
     write_scalar,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "replace_partitions",
     "table_exists",
     "write_hash_totals",
+    "write_hash_totals_to_redis",
     "write_scalar",
 ]

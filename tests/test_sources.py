@@ -77,3 +77,25 @@ def test_facts_by_day_read_one_day_prunes(spark, small_dir, scratch):
     assert table.count() == BJ.read_fact_table(spark, path).count()
     assert one_day.count() > 0
     assert table.count() < expected.count()
+
+
+def test_reports_over_stored_facts_equal_reports_over_logs(spark, odd_dir, scratch):
+    from rechargeflow.operators import reports as R
+    from rechargeflow.operators.facts import batch_fact_rows
+
+    cfg = BJ.LogJobConfig(
+        logs=f"{odd_dir}/recharge_log.parquet",
+        province_lines=f"{odd_dir}/province_lines.parquet",
+        work_dir=scratch,
+    )
+    path = BJ.facts_by_day_export(spark, cfg)
+    week = BJ.read_fact_days(spark, path, "20260608", "20260614")
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "20260608" in plan
+    logs = read_recharge_log(spark, f"{odd_dir}/recharge_log.parquet")
+    facts = batch_fact_rows(logs, load_dictionary(spark, f"{odd_dir}/province_lines.parquet"))
+    from_logs = facts.where(F.col("day").between("20260608", "20260614"))
+    for report in (R.province_failure_rate, R.province_hourly, R.province_minutely):
+        assert sorted(map(tuple, report(week).collect()), key=str) == sorted(
+            map(tuple, report(from_logs).collect()), key=str
+        )
