@@ -99,3 +99,23 @@ def test_reports_over_stored_facts_equal_reports_over_logs(spark, odd_dir, scrat
         assert sorted(map(tuple, report(week).collect()), key=str) == sorted(
             map(tuple, report(from_logs).collect()), key=str
         )
+
+
+def test_province_report_run_equals_separate_jobs(spark, odd_dir, scratch):
+    def cfg(folder):
+        return BJ.LogJobConfig(
+            logs=f"{odd_dir}/recharge_log.parquet",
+            province_lines=f"{odd_dir}/province_lines.parquet",
+            work_dir=f"{scratch}/{folder}",
+        )
+
+    together = BJ.province_report_run(spark, cfg("together"))
+    apart = {
+        "LxFairPro": (BJ.province_failure_report_job(spark, cfg("apart")), BJ.read_failure_table),
+        "hourCountAndMoney": (BJ.province_hourly_report_job(spark, cfg("apart")), BJ.read_label_table),
+        "minuteCountAndMoney": (BJ.province_minutely_report_job(spark, cfg("apart")), BJ.read_label_table),
+    }
+    for name, (path, reader) in apart.items():
+        a = sorted(map(tuple, reader(spark, together[name]).collect()), key=str)
+        b = sorted(map(tuple, reader(spark, path).collect()), key=str)
+        assert a == b, name
