@@ -141,5 +141,5 @@ def merge_by_key(
     kept = current.join(updates, match, "left_anti")
     # One writer per bucket keeps each bucket a single file, so later merges
     # and reads do not open a growing number of small files.
-    merged = kept.unionByName(updates).repartition(BUCKET_COLUMN)
+    merged = kept.unionByName(updates).repartition(buckets, BUCKET_COLUMN)
     replace_partitions(merged, target, [BUCKET_COLUMN])
