@@ -123,7 +123,9 @@ def merge_by_key(
     spark = df.sparkSession
     updates = df.withColumn(BUCKET_COLUMN, _bucket(keys, buckets))
     if not table_exists(spark, target):
-        updates.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(target)
+        updates.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(
+            target
+        )
         return
     # At most ``buckets`` small integers come back to the driver.
     touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
