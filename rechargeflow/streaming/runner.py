@@ -103,9 +103,14 @@ class StreamJob:
         for q in self.queries:
             q.processAllAvailable()
 
-    def stop(self) -> None:
-        """Stop every query gracefully, after its current micro-batch."""
+    def stop(self, graceful: bool = True, timeout: float = 120.0) -> None:
+        """Stop every query. Gracefully, a query is stopped between
+        micro-batches, after the running one has committed; otherwise a
+        running micro-batch is interrupted and redone after a restart."""
+        deadline = time.monotonic() + timeout
         for q in self.queries:
+            while graceful and q.isActive and q.status.get("isTriggerActive") and time.monotonic() < deadline:
+                time.sleep(0.05)
             q.stop()
 
     def wait_for_batches(self, n: int, timeout: float = 120.0) -> None:
