@@ -97,9 +97,9 @@ def strict_timestamp(text: Column | str) -> Column:
     t = _col(text)
 
     def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
+        return F.substring(t, start, length).try_cast("int")
 
-    seconds = F.concat(F.substring(t, 13, 2), F.lit("."), F.substring(t, 15, 3)).cast("decimal(8,6)")
+    seconds = F.concat(F.substring(t, 13, 2), F.lit("."), F.substring(t, 15, 3)).try_cast("decimal(8,6)")
     ts = F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), seconds, F.lit("UTC")
     )

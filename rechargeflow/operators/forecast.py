@@ -25,7 +25,7 @@ def _hourly_orders(facts: DataFrame) -> DataFrame:
     h = F.col("hour")
 
     def part(start: int, length: int) -> F.Column:
-        return F.substring(h, start, length).cast("int")
+        return F.substring(h, start, length).try_cast("int")
 
     hour_ts = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0))
     valid = facts.where(h.rlike(r"^[0-9]{10}$")).withColumn("_ts", hour_ts).where(F.col("_ts").isNotNull())

@@ -112,7 +112,7 @@ def hour_over_hour_change(facts: DataFrame) -> DataFrame:
     h = F.col("hour")
 
     def part(start: int, length: int) -> F.Column:
-        return F.substring(h, start, length).cast("int")
+        return F.substring(h, start, length).try_cast("int")
 
     # Read as a zone-less clock time so the result never depends on the
     # session time zone; text that is not 10 digits of a real hour is NULL.
