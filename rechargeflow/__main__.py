@@ -2,10 +2,15 @@
 
     python -m rechargeflow list
     python -m rechargeflow run QUERY DATA_DIR [--out PATH] [--show N] [--master local[8]]
+    python -m rechargeflow stream JOB --work DIR --dictionary FILE
+        (--messages DIR | --kafka-servers HOSTS --topic NAME)
+        [--trigger "2 seconds"] [--max-offsets N] [--max-files N] [--fail-on-invalid]
 
 ``DATA_DIR`` holds ``recharge_log.parquet``, ``notify_messages.parquet`` and
 ``province_lines.parquet``. With ``--out`` the report is written as Parquet;
-otherwise its first rows are printed.
+otherwise its first rows are printed. ``stream`` starts one streaming job and
+keeps it running until it stops or is interrupted; rerunning it with the
+same ``--work`` folder resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -25,6 +30,46 @@ def _registry() -> dict:
     }
 
 
+STREAM_JOBS = (
+    "daily_amount",
+    "hourly_success_count",
+    "hourly_success_amount",
+    "hourly_province_failures",
+    "province_success_snapshot",
+    "total_orders",
+    "microbatch_order_count",
+    "message_quarantine",
+)
+
+
+def _stream(args) -> int:
+    from rechargeflow.plans import stream_jobs
+    from rechargeflow.session import build_session
+
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    kafka = None
+    if args.kafka_servers:
+        kafka = {"kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic}
+    cfg = stream_jobs.MessageStreamConfig(
+        work_dir=args.work,
+        messages=args.messages,
+        province_lines=args.dictionary,
+        lines_format=args.dictionary_format,
+        kafka_options=kafka,
+        trigger=args.trigger,
+        max_files_per_trigger=args.max_files,
+        max_offsets_per_trigger=args.max_offsets,
+        on_invalid="fail" if args.fail_on_invalid else "quarantine",
+    )
+    name = "message_quarantine_job" if args.job == "message_quarantine" else f"{args.job}_stream_job"
+    job = getattr(stream_jobs, name)(spark, cfg)
+    try:
+        job.await_completion()
+    except KeyboardInterrupt:
+        job.stop(graceful=True)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rechargeflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -36,7 +81,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
     run.add_argument("--shuffle-partitions", type=int)
+    stream = sub.add_parser("stream", help="run one streaming job")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--work", required=True)
+    stream.add_argument("--dictionary")
+    stream.add_argument("--dictionary-format", default="parquet", choices=("parquet", "text"))
+    stream.add_argument("--messages")
+    stream.add_argument("--kafka-servers")
+    stream.add_argument("--topic")
+    stream.add_argument("--trigger", default="2 seconds")
+    stream.add_argument("--max-offsets", type=int)
+    stream.add_argument("--max-files", type=int)
+    stream.add_argument("--fail-on-invalid", action="store_true")
+    stream.add_argument("--master")
+    stream.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
+    if args.command == "stream":
+        return _stream(args)
     registry = _registry()
     if args.command == "list":
         for name in sorted(registry):
