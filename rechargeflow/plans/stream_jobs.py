@@ -114,13 +114,19 @@ def _dictionary(spark: SparkSession, cfg: MessageStreamConfig) -> DataFrame:
     return load_dictionary(spark, cfg.province_lines, cfg.lines_format, materialize=True)
 
 
-def _start_quarantine(spark: SparkSession, cfg: MessageStreamConfig, decoded: DataFrame) -> list:
+def _quarantine_path(cfg: MessageStreamConfig, name: str) -> str:
+    return cfg.path("quarantine", name)
+
+
+def _start_quarantine(spark: SparkSession, cfg: MessageStreamConfig, decoded: DataFrame, name: str) -> list:
+    # Each job has its own quarantine query, checkpoint and output folder,
+    # so jobs sharing a work folder never share streaming state.
     if cfg.on_invalid == "fail":
         return []
     q = start_file_stream(
         message_rejects(decoded),
-        cfg.path("quarantine", "messages"),
-        checkpoint=cfg.path("checkpoints", "quarantine"),
+        _quarantine_path(cfg, name),
+        checkpoint=cfg.path("checkpoints", f"{name}_quarantine"),
         trigger=cfg.trigger,
     )
     return [q]
@@ -147,12 +153,12 @@ def _run(
         output_mode=output_mode,
         trigger=cfg.trigger,
     )
-    queries = [main, *_start_quarantine(spark, cfg, decoded)]
+    queries = [main, *_start_quarantine(spark, cfg, decoded, name)]
     return StreamJob(
         queries=queries,
         target=target,
         checkpoint=cfg.path("checkpoints", name),
-        quarantine=None if cfg.on_invalid == "fail" else cfg.path("quarantine", "messages"),
+        quarantine=None if cfg.on_invalid == "fail" else _quarantine_path(cfg, name),
     )
 
 
@@ -287,12 +293,12 @@ def message_quarantine_job(spark: SparkSession, cfg: MessageStreamConfig) -> Str
             .trigger(**trigger_options(cfg.trigger))
             .start()
         )
-        return StreamJob(queries=[query], target=cfg.path("quarantine", "messages"),
+        return StreamJob(queries=[query], target=_quarantine_path(cfg, "message_quarantine"),
                          checkpoint=cfg.path("checkpoints", "quarantine_check"))
-    queries = _start_quarantine(spark, cfg, decoded)
-    return StreamJob(queries=queries, target=cfg.path("quarantine", "messages"),
-                     checkpoint=cfg.path("checkpoints", "quarantine"),
-                     quarantine=cfg.path("quarantine", "messages"))
+    queries = _start_quarantine(spark, cfg, decoded, "message_quarantine")
+    return StreamJob(queries=queries, target=_quarantine_path(cfg, "message_quarantine"),
+                     checkpoint=cfg.path("checkpoints", "message_quarantine_quarantine"),
+                     quarantine=_quarantine_path(cfg, "message_quarantine"))
 
 
 # ------------------------------------------------------------- reading back

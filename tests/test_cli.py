@@ -28,4 +28,4 @@ def test_stream_job_from_the_command_line(spark, small_dir, scratch):
     args = ["stream", "message_quarantine", "--work", f"{scratch}/w",
             "--messages", f"{small_dir}/notify_messages.parquet", "--trigger", "available_now"]
     assert main(args) == 0
-    assert spark.read.parquet(f"{scratch}/w/quarantine/messages").count() > 0
+    assert spark.read.parquet(f"{scratch}/w/quarantine/message_quarantine").count() > 0
