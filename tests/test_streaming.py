@@ -187,3 +187,15 @@ def test_quarantine_job_and_fail_mode(spark, scratch):
     with pytest.raises(Exception):
         failing.await_completion()
     failing.stop()
+
+
+def test_jobs_can_share_a_work_folder(spark, scratch):
+    cfg = _config(spark, scratch, OUT_OF_ORDER)
+    counts = SJ.hourly_success_count_stream_job(spark, cfg)
+    amounts = SJ.daily_amount_stream_job(spark, cfg)
+    counts.await_completion()
+    amounts.await_completion()
+    facts, _ = _batch_facts(spark, scratch)
+    assert _sorted(SJ.read_succ_num(spark, counts)) == _sorted(S.hourly_success_count_table(facts))
+    assert _sorted(SJ.read_hashes(spark, amounts)) == [("totalMoney", "20170412", 2085), ("totalMoney", "20170413", 0)]
+    assert counts.quarantine != amounts.quarantine
