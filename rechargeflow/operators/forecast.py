@@ -46,8 +46,10 @@ def hourly_order_forecast(
     """Forecast orders per province for each hour of the day after the data.
 
     ``last_day`` (default: the last real day in the data) is the final day
-    the model learns from; the forecast is for the day after it. Returns
-    ``province, day, hour, hour_of_day, forecast_orders``.
+    the model learns from; the forecast is for the day after it. The level
+    averages over the days of the window that the data covers, so a short
+    history is not diluted. Returns ``province, day, hour, hour_of_day,
+    forecast_orders``.
     """
     from rechargeflow.config import checkpoint_root
 
@@ -56,21 +58,23 @@ def hourly_order_forecast(
     # feed five computations; writing them once to the checkpoint folder
     # reads the facts a single time.
     hourly = _hourly_orders(facts).checkpoint(eager=True)
-    if last_day is None:
-        last_day = hourly.agg(F.max("date")).first()[0]
-    else:
+    if last_day is not None:
         hourly = hourly.where(F.col("date") <= F.lit(last_day))
-    if last_day is None:
+    # Two dates come back to the driver: the span of days with data.
+    first_seen, last_seen = hourly.agg(F.min("date"), F.max("date")).first()
+    if last_seen is None:
         return hourly.sparkSession.createDataFrame(
             [], "province string, day string, hour string, hour_of_day string, forecast_orders double"
         )
-    first_recent = last_day - dt.timedelta(days=window_days - 1)
+    last_day = last_day or last_seen
+    first_recent = max(last_day - dt.timedelta(days=window_days - 1), first_seen)
+    days_in_window = (last_day - first_recent).days + 1
     next_day = last_day + dt.timedelta(days=1)
 
     level = (
         hourly.where(F.col("date") >= F.lit(first_recent))
         .groupBy("province")
-        .agg((F.sum("orders") / F.lit(float(window_days))).alias("level"))
+        .agg((F.sum("orders") / F.lit(float(days_in_window))).alias("level"))
     )
     per_hour = hourly.groupBy("province", "hour_of_day").agg(F.sum("orders").alias("n_ph"))
     per_province = per_hour.groupBy("province").agg(F.sum("n_ph").alias("n_p"))

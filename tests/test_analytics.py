@@ -97,3 +97,13 @@ def test_failure_spike_flags_a_bad_hour(spark):
 
     got = [(r.province, r.hour) for r in failure_rate_spike_hours(facts).collect()]
     assert got == [("P", "2026060119")]
+
+
+def test_forecast_short_history_is_not_diluted(spark):
+    # Made-up facts: two days, 10 orders at 09:00 each day for one province.
+    rows = [("P", f"2026060{d}09") for d in (1, 2) for _ in range(10)]
+    facts = spark.createDataFrame(rows, "province string, hour string")
+    got = {r.hour: r.forecast_orders for r in hourly_order_forecast(facts).collect()}
+    assert len(got) == 24
+    assert sum(got.values()) == pytest.approx(10.0)
+    assert max(got, key=got.get) == "2026060309"
