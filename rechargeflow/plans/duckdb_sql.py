@@ -556,3 +556,12 @@ FROM decoded WHERE is_json""",
 )
 
 CONSUMED_MESSAGES_SQL = "SELECT * FROM notify_messages"
+
+# Stored messages in one file are read in a single micro-batch, id 0, whose
+# snapshot holds every province's final count.
+PROVINCE_SUCCESS_SNAPSHOT_STREAM_JOB_SQL = _with(
+    COUNTED_CTE,
+    """
+SELECT CAST(0 AS BIGINT) AS batch_id, province, CAST(sum(success) AS INTEGER) AS successes
+FROM counted GROUP BY province""",
+)
