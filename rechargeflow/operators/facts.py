@@ -26,12 +26,12 @@ BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's upper estimate of ``df``'s size, without running it.
 
-    None when the session does not expose the optimized plan (for example a
-    remote session); the join is then left to adaptive execution.
+    None when the estimate cannot be read (for example in a remote session);
+    the join is then left to adaptive execution.
     """
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except AttributeError:
+    except Exception:
         return None
 
 
