@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rechargeflow.schema import CORRUPT_COLUMN, RAW_LOG_SCHEMA
 
 
-def read_recharge_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks when the scan gives
+    fewer, as it does for files that cannot be split (gzip-compressed text).
+    Only the scan is planned to count its partitions; no job runs."""
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_recharge_log(
+    spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None
+) -> DataFrame:
     """Read recharge log lines with the fixed all-string schema.
 
     ``fmt="json"`` reads JSON-lines text: every field is taken as text, a
@@ -15,15 +26,21 @@ def read_recharge_log(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     ``_corrupt_record`` with all other fields NULL. No schema inference pass
     runs over the data. ``fmt="parquet"`` reads a table already stored with
     these columns; only the columns a report uses are scanned.
+
+    ``min_partitions`` guards against inputs that cannot be split: a single
+    large compressed file would otherwise leave all parsing and validation
+    to one task.
     """
     if fmt == "json":
-        return (
+        df = (
             spark.read.schema(RAW_LOG_SCHEMA)
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
             .option("primitivesAsString", "true")
             .json(path)
         )
-    if fmt == "parquet":
-        return spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
-    raise ValueError(f"unsupported log format: {fmt}")
+    elif fmt == "parquet":
+        df = spark.read.schema(RAW_LOG_SCHEMA).parquet(path)
+    else:
+        raise ValueError(f"unsupported log format: {fmt}")
+    return spread(df, min_partitions)

@@ -19,9 +19,12 @@ from rechargeflow.schema import MESSAGE_SCHEMA
 _OFFSET_BITS = 40
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored messages as one batch."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read stored messages as one batch (see ``logs.spread`` for
+    ``min_partitions``)."""
+    from rechargeflow.sources.logs import spread
+
+    return spread(spark.read.schema(MESSAGE_SCHEMA).parquet(path), min_partitions)
 
 
 def _file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:

@@ -119,3 +119,19 @@ def test_province_report_run_equals_separate_jobs(spark, odd_dir, scratch):
         a = sorted(map(tuple, reader(spark, together[name]).collect()), key=str)
         b = sorted(map(tuple, reader(spark, path).collect()), key=str)
         assert a == b, name
+
+
+def test_unsplittable_input_is_spread(spark, odd_dir, scratch):
+    import gzip
+
+    stored = read_recharge_log(spark, f"{odd_dir}/recharge_log.parquet")
+    lines = [r.value for r in stored.select(
+        F.coalesce(F.col(CORRUPT_COLUMN), F.to_json(F.struct(*LOG_FIELDS))).alias("value")).collect()]
+    with gzip.open(f"{scratch}/logs.json.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    one = read_recharge_log(spark, f"{scratch}/logs.json.gz", "json")
+    assert one.rdd.getNumPartitions() == 1
+    spread = read_recharge_log(spark, f"{scratch}/logs.json.gz", "json", min_partitions=8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert spread.count() == stored.count()
+    assert spread.exceptAll(stored).count() == 0
