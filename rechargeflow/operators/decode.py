@@ -14,9 +14,10 @@ _PARSE_SCHEMA = T.StructType(
 )
 
 # Spark's JSON reader renders a JSON number read into a text field through a
-# double, so ``50.00`` comes out as ``50.0``. Such rewritten text is
-# recognised by this shape and replaced by the number exactly as written.
-_REWRITTEN_NUMBER = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# double, so ``50.00`` comes out as ``50.0`` (and the integer ``-0`` as ``0``).
+# Such rewritten text is recognised by this shape and replaced by the number
+# exactly as written.
+_REWRITTEN_NUMBER = r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0)$"
 
 
 def _as_written(value: F.Column, field: str, parsed: F.Column) -> F.Column:

@@ -75,3 +75,71 @@ def test_duration_ticks_truncate_toward_zero(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "ms long")
     got = [r[0] for r in df.select(C.duration_ticks("ms")).collect()]
     assert got == [None if v is None else int(v / 3600) for v in values]
+
+
+FIELDS = ("serviceName", "requestId", "receiveNotifyTime", "chargefee", "bussinessRst", "provinceCode")
+
+number_text = st.from_regex(r"\A-?(0|[1-9][0-9]{0,8})(\.[0-9]{1,4})?([eE][+-]?[0-9]{1,2})?\Z")
+json_scalar = st.one_of(
+    st.none(),
+    st.booleans(),
+    number_text.map(lambda t: ("num", t)),
+    st.text(alphabet="abc 0123_-.青", max_size=6),
+)
+
+
+def _render(value) -> str:
+    import json
+
+    if isinstance(value, tuple):
+        return value[1]
+    return json.dumps(value, ensure_ascii=False)
+
+
+@st.composite
+def message_value(draw):
+    kind = draw(st.sampled_from(["object", "object", "object", "array", "string", "cut", "null"]))
+    if kind == "null":
+        return None
+    if kind == "array":
+        return "[1, 2]"
+    if kind == "string":
+        return '"just text"'
+    keys = draw(st.lists(st.sampled_from(FIELDS + ("ServiceName", "other", "retMsg")), unique=True, max_size=7))
+    body = ", ".join(f'"{k}": {_render(draw(json_scalar))}' for k in keys)
+    text = "{" + body + ', "ext": {"chargefee": 1}}' if draw(st.booleans()) else "{" + body + "}"
+    return text[: max(1, len(text) // 2)] if kind == "cut" else text
+
+
+def python_decode(value):
+    import json
+
+    try:
+        obj = json.loads(value, parse_int=lambda t: ("num", t), parse_float=lambda t: ("num", t))
+    except (TypeError, ValueError):
+        return (False,) + (None,) * len(FIELDS)
+    if not isinstance(obj, dict):
+        return (False,) + (None,) * len(FIELDS)
+    out = []
+    for name in FIELDS:
+        v = obj.get(name)
+        if isinstance(v, tuple):
+            out.append(v[1])
+        elif isinstance(v, bool):
+            out.append("true" if v else "false")
+        else:
+            out.append(v)
+    return (True, *out)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(message_value(), min_size=1, max_size=25))
+def test_decode_matches_python_json(spark, values):
+    import datetime as dt
+
+    from rechargeflow.operators.decode import decode_messages
+    from rechargeflow.schema import MESSAGE_SCHEMA
+
+    rows = [(i, "t", 0, i, dt.datetime(2026, 6, 1), None, v) for i, v in enumerate(values)]
+    got = decode_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("msg_id").collect()
+    assert [tuple(r[c] for c in ("is_json",) + FIELDS) for r in got] == [python_decode(v) for v in values]
