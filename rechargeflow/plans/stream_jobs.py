@@ -10,6 +10,11 @@ and runs two queries with their own checkpoints:
 
 With ``on_invalid="fail"`` the report query fails at the first faulty
 message instead and no quarantine query runs.
+
+Every job function takes an optional ``deliver`` that wraps the per-batch
+sink writer, for example to audit writes or to hand a micro-batch to the sink
+twice when checking that replays change nothing. Each returns a
+``StreamJob`` holding the running queries and the target path.
 """
 
 from __future__ import annotations
