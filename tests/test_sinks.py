@@ -55,3 +55,27 @@ def test_hash_store_absolute_totals(spark, scratch):
     write_hash_totals(rows, path)
     write_hash_totals(spark.createDataFrame([("totalMoney", "20260601", 8)], "name string, field string, value bigint"), path)
     assert _rows(read_hash_store(spark, path)) == [("other", "x", 3), ("totalMoney", "20260601", 8)]
+
+
+def test_jdbc_merge_needs_a_merge_statement(spark):
+    import pytest
+
+    from rechargeflow.sinks.tables import JdbcTarget
+
+    target = JdbcTarget(url="jdbc:none://nowhere", table="SuccNum")
+    with pytest.raises(ValueError):
+        merge_by_key(spark.createDataFrame([("a", 1)], SCHEMA), target, ["k"])
+
+
+def test_redis_sink_reports_a_missing_client(spark):
+    import importlib.util
+
+    import pytest
+
+    from rechargeflow.sinks.stores import write_hash_totals_to_redis
+
+    if importlib.util.find_spec("redis") is not None:
+        pytest.skip("a redis client is installed; this checks the message without one")
+    rows = spark.createDataFrame([("totalMoney", "20260601", 5)], "name string, field string, value bigint")
+    with pytest.raises(Exception, match="redis client package is not installed"):
+        write_hash_totals_to_redis(rows, host="localhost")
