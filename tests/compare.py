@@ -13,6 +13,7 @@ TABLES = ("recharge_log", "notify_messages", "province_lines")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in an in-memory DuckDB over the input tables of ``data_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -46,11 +47,14 @@ def _key(row):
 
 
 def normalise(rows, ordered: bool) -> list[tuple]:
+    """Round floats and decimals, make timestamps naive UTC, and sort unless
+    the order of rows is part of the result."""
     out = [tuple(_norm(v) for v in r) for r in rows]
     return out if ordered else sorted(out, key=_key)
 
 
 def diff(spark_rows, duck_rows, ordered: bool = False, limit: int = 5) -> str | None:
+    """None when both row sets agree, else a short description of the difference."""
     a = normalise(spark_rows, ordered)
     b = normalise(duck_rows, ordered)
     if a == b:
