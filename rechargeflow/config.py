@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +45,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back.
+
+    Cuts the lineage: later steps all see the same rows, whatever executors
+    are lost, and nothing before this point runs again. The copy is
+    compressed Parquet, so it is smaller than a checkpoint of the same rows.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of one input table stored as ``<data_dir>/<table>.parquet``."""
     return os.path.join(data_dir, f"{table}.parquet")

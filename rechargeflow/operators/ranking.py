@@ -5,25 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rechargeflow.config import stored_copy
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number rows 1..n in ``order``, which must be a total order.
+#: ``monotonically_increasing_id`` keeps the row's place in its partition in
+#: the low 33 bits and the partition's number above them.
+PLACE_BITS = 33
+
+
+def number_rows(df: DataFrame, order: list[Column], column: str = "row_number") -> DataFrame:
+    """Number rows 0..n-1 in ``order`` (a ``bigint``).
 
-    The rows are range-partitioned by the sort key; each partition numbers
-    its own rows, and a one-row-per-partition table of row counts gives each
-    partition its starting offset. No task ever holds more than one range,
-    unlike a window without a partition key, which moves every row to a
-    single task.
+    The rows are range-partitioned and sorted once, each row takes its place
+    within its partition, and that result is written down before anything
+    else reads it: a second run of the same range partitioning may cut the
+    data elsewhere, which would skip and repeat numbers. A table with one row
+    per partition then gives every partition its starting number. Rows that
+    compare equal may swap numbers between runs; a large group of them is
+    still split over partitions.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    tie = "_tie"
+    placed = (
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .repartitionByRange(*order, F.col(tie))
+        .sortWithinPartitions(*order, F.col(tie))
+        .drop(tie)
+        .withColumn("_place", F.monotonically_increasing_id())
     )
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_rows"))
+    placed = stored_copy(placed, "numbered-rows")
+    part = F.shiftright("_place", PLACE_BITS)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(starts), "_part")
+        .withColumn(column, F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+        .drop("_part", "_place", "_start")
     )
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number rows 1..n in ``order``, which must be a total order."""
+    return number_rows(df, order, rank_col).withColumn(rank_col, (F.col(rank_col) + 1).cast("int"))
