@@ -12,16 +12,14 @@ from rechargeflow.config import stored_copy
 PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, order: list[Column], column: str = "row_number") -> DataFrame:
-    """Number rows 0..n-1 in ``order`` (a ``bigint``).
-
-    The rows are range-partitioned and sorted once, each row takes its place
-    within its partition, and that result is written down before anything
-    else reads it: a second run of the same range partitioning may cut the
-    data elsewhere, which would skip and repeat numbers. A table with one row
-    per partition then gives every partition its starting number. Rows that
-    compare equal may swap numbers between runs; a large group of them is
-    still split over partitions.
+def place_rows(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Sort rows over range partitions; add ``_part`` and ``_place``.
+
+    ``_part`` numbers the ranges in order and ``_place`` the rows in a range,
+    from 0. The rows are range-partitioned once and written down before
+    anything else reads them: a second run of the same range partitioning may
+    cut the data elsewhere. Rows that compare equal are split over ranges too,
+    however many there are.
     """
     tie = "_tie"
     placed = (
@@ -31,15 +29,26 @@ def number_rows(df: DataFrame, order: list[Column], column: str = "row_number")
         .drop(tie)
         .withColumn("_place", F.monotonically_increasing_id())
     )
-    placed = stored_copy(placed, "numbered-rows")
-    part = F.shiftright("_place", PLACE_BITS)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    return (
+        stored_copy(placed, "placed-rows")
+        .withColumn("_part", F.shiftright("_place", PLACE_BITS))
+        .withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+    )
+
+
+def number_rows(df: DataFrame, order: list[Column], column: str = "row_number") -> DataFrame:
+    """Number rows 0..n-1 in ``order`` (a ``bigint``).
+
+    A table with one row per range gives each range its starting number. Rows
+    that compare equal may swap numbers between runs.
+    """
+    placed = place_rows(df, order)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     return (
-        placed.withColumn("_part", part)
-        .join(F.broadcast(starts), "_part")
-        .withColumn(column, F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+        placed.join(F.broadcast(starts), "_part")
+        .withColumn(column, F.col("_start") + F.col("_place"))
         .drop("_part", "_place", "_start")
     )
 
