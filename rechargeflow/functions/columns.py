@@ -15,10 +15,10 @@ SUCCESS_CODE = "0000"
 RECHARGE_SERVICE = "rechargenotifyreq"
 
 # A fee is numeric text: optional sign, digits, optional point and digits.
-FEE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+FEE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A start or end time is exactly 17 digits: yyyyMMddHHmmssSSS.
-TIME_PATTERN = r"^[0-9]{17}$"
+TIME_PATTERN = r"^[0-9]{17}\z"
 
 # Milliseconds per duration tick (one tick is 3.6 seconds).
 MS_PER_TICK = 3600

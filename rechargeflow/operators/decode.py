@@ -8,22 +8,40 @@ from pyspark.sql import types as T
 
 from rechargeflow.schema import CORRUPT_COLUMN, REPORT_FIELDS
 
+_FIELDS = T.StructType([T.StructField(name, T.StringType(), True) for name in REPORT_FIELDS])
+
+# A value is parsed as one field of an outer object with a field after it, so
+# text after the value's own end makes the whole invalid.
+_VALUE, _END = "_message_value", "_message_end"
 _PARSE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in REPORT_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
+    [T.StructField(_VALUE, _FIELDS, True), T.StructField(_END, T.StringType(), True),
+     T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
 )
+_STRICT = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Spark's JSON reader renders a JSON number read into a text field through a
 # double, so ``50.00`` comes out as ``50.0`` (and the integer ``-0`` as ``0``).
-# Such rewritten text is recognised by this shape and replaced by the number
-# exactly as written.
-_REWRITTEN_NUMBER = r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0)$"
+# Text of this shape may have been rewritten.
+_REWRITTEN_NUMBER = r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0)\z"
+
+# A JSON text is a row of strings, other text and numbers.
+_TOKENS = r'("(?:[^"\\]++|\\.)*+"|[^"0-9-]++)|(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\x01"
 
 
-def _as_written(value: F.Column, field: str, parsed: F.Column) -> F.Column:
-    raw = F.regexp_extract(value, f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]', 1)
-    same_number = raw.try_cast("double") == parsed.try_cast("double")
-    return F.when(parsed.rlike(_REWRITTEN_NUMBER) & (raw != "") & same_number, raw).otherwise(parsed)
+def _numbers_quoted(value: F.Column) -> F.Column:
+    """The JSON text with every number turned into a string of the same characters.
+
+    Each token is followed by two marks, with a number between them. Two marks
+    side by side are then dropped, and what is left are the places of quotes.
+    """
+    marked = F.regexp_replace(value, _TOKENS, f"$1{_MARK}$2{_MARK}")
+    return F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -41,16 +59,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     projections through a generator, so every message is parsed exactly once
     however many checks and measures read its fields.
     """
-    parsed = F.from_json(
-        F.col("value"),
-        _PARSE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+    whole = F.concat(F.lit(f'{{"{_VALUE}":'), F.col("value"), F.lit(f',"{_END}":"1"}}'))
     keep = list(messages.columns)
+    parsed = F.from_json(whole, _PARSE_SCHEMA, _STRICT)
     staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
-    is_json = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+    value = F.col(f"_parsed.{_VALUE}")
+    is_json = value.isNotNull() & F.col(f"_parsed.{_END}").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+    as_written = F.from_json(_numbers_quoted(F.col("value")), _FIELDS, {"mode": "PERMISSIVE"})
     fields = [
-        F.when(is_json, _as_written(F.col("value"), name, F.col(f"_parsed.{name}"))).alias(name)
+        F.when(is_json, F.when(value[name].rlike(_REWRITTEN_NUMBER), as_written[name]).otherwise(value[name])).alias(name)
         for name in REPORT_FIELDS
     ]
     decoded = F.struct(is_json.alias("is_json"), *fields)

@@ -212,10 +212,13 @@ def valid_recharge_messages(decoded: DataFrame, on_invalid: str = "quarantine")
 
 
 def stream_fact_rows(
-    decoded: DataFrame, dictionary: DataFrame, on_invalid: str = "quarantine"
+    decoded: DataFrame, dictionary: DataFrame | None, on_invalid: str = "quarantine"
 ) -> DataFrame:
     """Fact rows of recharge messages: buckets, province, measures, times.
 
+    Reports that need no province pass no ``dictionary``; the rows then have
+    no ``province`` column and nothing is joined.
+
     Keeps ``msg_id``, ``broker_ts`` and the decoded fields next to the fact
     columns; reports pick what they need and Spark prunes the rest.
     """
@@ -238,7 +241,7 @@ def stream_fact_rows(
         end_ts.alias("end_ts"),
         ms.alias("duration_ms"),
     ).withColumn("duration_ticks", C.duration_ticks("duration_ms"))
-    return lookup_province(measured, dictionary)
+    return measured if dictionary is None else lookup_province(measured, dictionary)
 
 
 STREAM_FACT_COLUMNS = (

@@ -60,6 +60,13 @@ def hourly_order_forecast(
     hourly = _hourly_orders(facts).checkpoint(eager=True)
     if last_day is not None:
         hourly = hourly.where(F.col("date") <= F.lit(last_day))
+    else:
+        # Single lines with a wrong date may lie far ahead of the data: days
+        # with under a tenth of the middle day's orders don't count as its end.
+        daily = hourly.groupBy("date").agg(F.sum("orders").alias("n"))
+        usual = daily.agg(F.percentile("n", 0.5)).first()[0] or 0
+        last_busy = daily.where(F.col("n") >= usual / 10).agg(F.max("date")).first()[0]
+        hourly = hourly.where(F.col("date") <= F.lit(last_busy))
     # Two dates come back to the driver: the span of days with data.
     first_seen, last_seen = hourly.agg(F.min("date"), F.max("date")).first()
     if last_seen is None:

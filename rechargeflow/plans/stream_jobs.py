@@ -20,7 +20,7 @@ twice when checking that replays change nothing. Each returns a
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,22 @@ from pyspark.sql import types as T
 
 from rechargeflow.operators import stream_reports as S
 from rechargeflow.operators.decode import decode_messages
-from rechargeflow.operators.facts import counted_messages, message_rejects, stream_fact_rows
-from rechargeflow.sinks.stores import hash_rows, read_hash_store, read_scalar_store, write_hash_totals, write_scalar
-from rechargeflow.sinks.tables import merge_by_key, read_table, replace_partitions
+from rechargeflow.operators.facts import (
+    counted_messages,
+    message_rejects,
+    stream_fact_rows,
+    valid_recharge_messages,
+)
+from rechargeflow.sinks.stores import (
+    SCALAR_SCHEMA,
+    hash_rows,
+    read_hash_store,
+    read_scalar_store,
+    write_hash_totals,
+    write_hash_totals_to_redis,
+    write_scalar,
+)
+from rechargeflow.sinks.tables import JdbcTarget, merge_by_key, read_table, replace_partitions, table_exists
 from rechargeflow.sources.dictionary import load_dictionary
 from rechargeflow.sources.messages import read_message_stream
 from rechargeflow.streaming.runner import (
@@ -81,6 +94,10 @@ class MessageStreamConfig:
     ``work_dir`` holds the job's checkpoints, target table and quarantine;
     on a cluster it must be shared storage. ``trigger`` is
     ``"available_now"``, ``"once"`` or an interval such as ``"2 seconds"``.
+
+    With ``database``, upserted tables go there, each under its own name in
+    place of ``database.table``. With ``redis`` (host, port, db), the daily
+    amounts go to a Redis hash.
     """
 
     work_dir: str
@@ -92,6 +109,8 @@ class MessageStreamConfig:
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     on_invalid: str = "quarantine"
+    database: JdbcTarget | None = None
+    redis: dict | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.work_dir.rstrip("/"), *parts])
@@ -167,7 +186,13 @@ def _run(
     )
 
 
-def _merge_writer(target: str, keys: list[str]) -> BatchWriter:
+def _upsert_target(cfg: MessageStreamConfig, table: str) -> str | JdbcTarget:
+    return cfg.path("tables", table) if cfg.database is None else replace(cfg.database, table=table)
+
+
+def _merge_writer(cfg: MessageStreamConfig, table: str, keys: list[str]) -> BatchWriter:
+    target = _upsert_target(cfg, table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_by_key(batch, target, keys)
 
@@ -180,11 +205,15 @@ def daily_amount_stream_job(
     """Running truncated successful amount per day, as absolute totals in the
     counter hash ``totalMoney`` (one field per day)."""
     decoded = _decoded_stream(spark, cfg)
-    facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
+    facts = stream_fact_rows(decoded, None, cfg.on_invalid)
     target = cfg.path("tables", "hashes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_hash_totals(hash_rows(batch, DAILY_AMOUNT_HASH, "day", "amount"), target)
+        totals = hash_rows(batch, DAILY_AMOUNT_HASH, "day", "amount")
+        if cfg.redis is None:
+            write_hash_totals(totals, target)
+        else:
+            write_hash_totals_to_redis(totals, **cfg.redis)
 
     return _run(spark, cfg, S.daily_amount(facts), decoded, write, target=target,
                 output_mode="update", name="daily_amount", deliver=deliver)
@@ -195,10 +224,10 @@ def hourly_success_count_stream_job(
 ) -> StreamJob:
     """Running successful recharges per hour, upserted by hour into ``SuccNum``."""
     decoded = _decoded_stream(spark, cfg)
-    facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
+    facts = stream_fact_rows(decoded, None, cfg.on_invalid)
     target = cfg.path("tables", "SuccNum")
     return _run(spark, cfg, S.hourly_success_count_table(facts), decoded,
-                _merge_writer(target, ["hour"]), target=target, output_mode="update",
+                _merge_writer(cfg, "SuccNum", ["hour"]), target=target, output_mode="update",
                 name="hourly_success_count", deliver=deliver)
 
 
@@ -207,10 +236,10 @@ def hourly_success_amount_stream_job(
 ) -> StreamJob:
     """Running successful amount per hour, upserted by hour into ``SuccMoney``."""
     decoded = _decoded_stream(spark, cfg)
-    facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
+    facts = stream_fact_rows(decoded, None, cfg.on_invalid)
     target = cfg.path("tables", "SuccMoney")
     return _run(spark, cfg, S.hourly_success_amount(facts), decoded,
-                _merge_writer(target, ["hour"]), target=target, output_mode="update",
+                _merge_writer(cfg, "SuccMoney", ["hour"]), target=target, output_mode="update",
                 name="hourly_success_amount", deliver=deliver)
 
 
@@ -223,7 +252,7 @@ def hourly_province_failures_stream_job(
     facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
     target = cfg.path("tables", "FairProvince")
     return _run(spark, cfg, S.hourly_failure_label_table(facts), decoded,
-                _merge_writer(target, ["label"]), target=target, output_mode="update",
+                _merge_writer(cfg, "FairProvince", ["label"]), target=target, output_mode="update",
                 name="hourly_province_failures", deliver=deliver)
 
 
@@ -233,21 +262,39 @@ def province_success_snapshot_stream_job(
     """After each micro-batch with data, the full running success count per
     province, sorted by name, stored under the batch id in ``ProTop10``.
 
-    A replayed batch id replaces its own snapshot.
+    A replayed batch id replaces its own snapshot. A micro-batch without input
+    stores nothing; it is recognised by the number of messages seen so far,
+    which is kept next to the snapshots. Only messages that
+    the report counts matter for that.
     """
     decoded = _decoded_stream(spark, cfg)
-    counted = counted_messages(decoded, _dictionary(spark, cfg))
-    target = cfg.path("tables", "ProTop10")
+    if cfg.on_invalid == "fail":
+        # Only checks: a message counted here need not have a valid fee or time.
+        checked = valid_recharge_messages(decoded, "fail")
+        counted = counted_messages(checked, _dictionary(spark, cfg))
+    else:
+        counted = counted_messages(decoded, _dictionary(spark, cfg))
+    target, progress = cfg.path("tables", "ProTop10"), cfg.path("tables", "ProTop10_progress")
+    counts = counted.groupBy("province").agg(
+        F.sum("success").cast("bigint").alias("successes"), F.count("*").alias("messages")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshot = S.province_sorted(batch).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "province",
-            F.col("successes").cast("int").alias("successes"),
-        )
-        replace_partitions(snapshot, target, ["batch_id"])
-
-    return _run(spark, cfg, S.province_success_count(counted), decoded, write, target=target,
+        batch = batch.persist()  # one row per province
+        seen = batch.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0]
+        last = dict(read_scalar_store(spark, progress).collect()) if table_exists(spark, progress) else {}
+        if seen != last.get("messages", 0) or batch_id == last.get("batch_id"):
+            snapshot = S.province_sorted(batch).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                "province",
+                F.col("successes").cast("int").alias("successes"),
+            )
+            replace_partitions(snapshot, target, ["batch_id"])
+            now = spark.createDataFrame([("messages", seen), ("batch_id", batch_id)], SCALAR_SCHEMA)
+            merge_by_key(now, progress, ["name"])
+        batch.unpersist()
+
+    return _run(spark, cfg, counts, decoded, write, target=target,
                 output_mode="complete", name="province_success_snapshot", deliver=deliver)
 
 
@@ -256,7 +303,7 @@ def total_orders_stream_job(
 ) -> StreamJob:
     """Running total of recharge orders, stored as the scalar ``sumOrders``."""
     decoded = _decoded_stream(spark, cfg)
-    facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
+    facts = stream_fact_rows(decoded, None, cfg.on_invalid)
     target = cfg.path("tables", "scalars")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -271,7 +318,7 @@ def microbatch_order_count_stream_job(
 ) -> StreamJob:
     """Orders in each micro-batch, stored per batch id (replays replace)."""
     decoded = _decoded_stream(spark, cfg)
-    facts = stream_fact_rows(decoded, _dictionary(spark, cfg), cfg.on_invalid)
+    facts = stream_fact_rows(decoded, None, cfg.on_invalid)
     target = cfg.path("tables", "batch_orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -289,8 +336,6 @@ def message_quarantine_job(spark: SparkSession, cfg: MessageStreamConfig) -> Str
     """
     decoded = _decoded_stream(spark, cfg)
     if cfg.on_invalid == "fail":
-        from rechargeflow.operators.facts import valid_recharge_messages
-
         checked = valid_recharge_messages(decoded, "fail").select("msg_id")
         query = (
             checked.writeStream.format("noop")

@@ -7,27 +7,32 @@ Three write patterns cover every report:
   written rows (for example one folder per day or per micro-batch id), so a
   rerun or a replayed micro-batch replaces its own rows.
 * ``merge_by_key`` upserts rows by key: every key of the new rows takes the
-  new values and all other keys keep theirs. Keys are spread over hash
-  buckets stored as partitions, so a merge rewrites only the buckets its
-  keys fall in. Writing the same absolute totals twice leaves the table
-  unchanged, which makes streaming sinks safe to replay.
+  new values and all other keys keep theirs. Each merge writes the whole table
+  as a new version next to the old one, and readers take the newest complete
+  version, so an interrupted merge loses nothing. Writing the same absolute
+  totals twice leaves the table unchanged, which makes streaming sinks safe to
+  replay.
 
-All three also accept a JDBC target (see ``JdbcTarget``): append uses
+Append and merge also accept a JDBC target (see ``JdbcTarget``): append uses
 Spark's JDBC writer and merge writes a staging table and runs one MERGE
-statement in the database.
+statement in the database. Totals with very many keys belong there, as a merge
+into Parquet rewrites the table.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-BUCKET_COLUMN = "_bucket"
-DEFAULT_BUCKETS = 16
+VERSION = re.compile(r"version=(\d{10})")
+#: Version folders written by this process, by table; only these are ever removed.
+_own_versions: dict[str, list[str]] = {}
 
 
 @dataclass(frozen=True)
@@ -56,9 +61,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Version numbers of a merged table, each with whether it is complete."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    found = {}
+    for status in fs.listStatus(hpath):
+        if match := VERSION.fullmatch(status.getPath().getName()):
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found[int(match[1])] = bool(fs.exists(done))
+    return found
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/version={number:010d}"
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table folder with a fixed schema (partition values stay text)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """Read a table folder with a fixed schema (partition values stay text).
+
+    Of a merged table, the newest complete version is read.
+    """
+    complete = [n for n, done in _versions(spark, path).items() if done]
+    source = _version_path(path, max(complete)) if complete else path
+    return spark.read.schema(schema).parquet(source).select(*schema.fieldNames())
 
 
 def append_rows(df: DataFrame, target: str | JdbcTarget) -> None:
@@ -79,10 +106,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def _bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def _merge_jdbc(df: DataFrame, target: JdbcTarget) -> None:
     if not target.merge_sql:
         raise ValueError("a JDBC merge needs the database's merge statement")
@@ -102,46 +125,28 @@ def _merge_jdbc(df: DataFrame, target: JdbcTarget) -> None:
         conn.close()
 
 
-def merge_by_key(
-    df: DataFrame,
-    target: str | JdbcTarget,
-    keys: list[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
+def merge_by_key(df: DataFrame, target: str | JdbcTarget, keys: list[str]) -> None:
     """Upsert ``df`` into the target by ``keys`` (NULL keys match each other).
 
-    ``df`` must hold at most one row per key. Only the hash buckets touched
-    by ``df`` are read and rewritten, in one job: a dynamic partition
-    overwrite writes the new files to a staging folder and swaps bucket
-    folders only when every task has finished reading the old ones. If the
-    job fails during that swap, writing the same rows again completes it,
-    because the rows are absolute values.
+    ``df`` must hold at most one row per key. The merged rows go to a new
+    version folder, which counts only once Spark has marked it complete. Until
+    then readers see the version before, and a repeated merge starts from it.
+    Of the versions that this process wrote, the newest two are kept.
     """
     if isinstance(target, JdbcTarget):
         _merge_jdbc(df, target)
         return
     spark = df.sparkSession
-    updates = df.withColumn(BUCKET_COLUMN, _bucket(keys, buckets))
-    if not table_exists(spark, target):
-        updates.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(
-            target
-        )
-        return
-    # At most ``buckets`` small integers come back to the driver.
-    touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return
-    schema = T.StructType(
-        [f for f in df.schema.fields] + [T.StructField(BUCKET_COLUMN, T.IntegerType())]
-    )
-    current = spark.read.schema(schema).parquet(target).where(F.col(BUCKET_COLUMN).isin(touched))
-    match = None
-    for k in keys:
-        cond = current[k].eqNullSafe(updates[k])
-        match = cond if match is None else match & cond
-    match = match & (current[BUCKET_COLUMN] == updates[BUCKET_COLUMN])
-    kept = current.join(updates, match, "left_anti")
-    # One writer per bucket keeps each bucket a single file, so later merges
-    # and reads do not open a growing number of small files.
-    merged = kept.unionByName(updates).repartition(buckets, BUCKET_COLUMN)
-    replace_partitions(merged, target, [BUCKET_COLUMN])
+    versions = _versions(spark, target)
+    merged = df
+    if any(versions.values()):
+        current = read_table(spark, target, df.schema)
+        match = reduce(and_, [current[k].eqNullSafe(df[k]) for k in keys])
+        merged = current.join(df, match, "left_anti").unionByName(df)
+    path = _version_path(target, max(versions, default=0) + 1)
+    merged.write.parquet(path)
+    own = _own_versions.setdefault(target, [])
+    own.append(path)
+    while len(own) > 2:
+        fs, old = _fs_path(spark, own.pop(0))
+        fs.delete(old, True)

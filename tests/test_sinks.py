@@ -16,17 +16,17 @@ def _rows(df):
 
 def test_merge_upserts_and_is_idempotent(spark, scratch):
     path = f"{scratch}/t"
-    merge_by_key(spark.createDataFrame([("a", 1), ("b", 2), (None, 9)], SCHEMA), path, ["k"], buckets=4)
+    merge_by_key(spark.createDataFrame([("a", 1), ("b", 2), (None, 9)], SCHEMA), path, ["k"])
     update = spark.createDataFrame([("b", 20), ("c", 3), (None, 90)], SCHEMA)
-    merge_by_key(update, path, ["k"], buckets=4)
-    merge_by_key(update, path, ["k"], buckets=4)
+    merge_by_key(update, path, ["k"])
+    merge_by_key(update, path, ["k"])
     assert _rows(read_table(spark, path, SCHEMA)) == [("a", 1), ("b", 20), ("c", 3), (None, 90)]
 
 
-def test_merge_with_many_keys_rewrites_touched_buckets_only(spark, scratch):
+def test_merge_with_many_keys_keeps_the_others(spark, scratch):
     path = f"{scratch}/t"
-    merge_by_key(spark.createDataFrame([(str(i), i) for i in range(200)], SCHEMA), path, ["k"], buckets=8)
-    merge_by_key(spark.createDataFrame([("7", 700)], SCHEMA), path, ["k"], buckets=8)
+    merge_by_key(spark.createDataFrame([(str(i), i) for i in range(200)], SCHEMA), path, ["k"])
+    merge_by_key(spark.createDataFrame([("7", 700)], SCHEMA), path, ["k"])
     got = dict(_rows(read_table(spark, path, SCHEMA)))
     assert len(got) == 200 and got["7"] == 700 and got["8"] == 8
 
