@@ -95,7 +95,7 @@ class LanguageModel:
         for k, table in enumerate(self.tables):
             width, flat = table.shape[1], table.ravel()
             state = np.zeros(len(blocks), np.int64)
-            count = np.ones(len(blocks), np.int32)
+            count = np.zeros(len(blocks), np.int32)
             for step in range(BLOCK):
                 rows = open_rows[step]
                 if not rows:
@@ -138,7 +138,7 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
         for c, to in go[0].items():
             restart[c] = 2 * to + 1
         table = np.tile(restart, (len(go), 1))
-        for state, moves in enumerate(go):
+        for state, moves in enumerate(go[1:], 1):
             for c, to in moves.items():
                 table[state, c] = 2 * to
         model.tables.append(table)
