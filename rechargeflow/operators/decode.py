@@ -25,12 +25,13 @@ _STRICT = {
 }
 
 # Spark's JSON reader renders a JSON number read into a text field through a
-# double, so ``50.00`` comes out as ``50.0`` (and the integer ``-0`` as ``0``).
-# Text of this shape may have been rewritten.
-_REWRITTEN_NUMBER = r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0)\z"
-
-# A JSON text is a row of strings, other text and numbers.
-_TOKENS = r'("(?:[^"\\]++|\\.)*+"|[^"0-9-]++)|(-?[0-9][0-9.eE+-]*+)'
+# double, so ``50.00`` would come out as ``50.0``. Numbers are therefore turned
+# into strings first. A JSON text is a row of strings, other text and numbers;
+# what only looks like a number, or is one in the place of a field name, stays
+# as it is and makes the text invalid.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_TOKENS = rf'("(?:[^"\\]++|\\.)*+"|[^"0-9-]++)|({_NUMBER})(?![0-9.eE+-]|\s*:)|([0-9-][0-9.eE+-]*+)'
+# Not allowed in JSON unless escaped.
 _MARK = "\x01"
 
 
@@ -40,8 +41,9 @@ def _numbers_quoted(value: F.Column) -> F.Column:
     Each token is followed by two marks, with a number between them. Two marks
     side by side are then dropped, and what is left are the places of quotes.
     """
-    marked = F.regexp_replace(value, _TOKENS, f"$1{_MARK}$2{_MARK}")
-    return F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
+    marked = F.regexp_replace(value, _TOKENS, f"$1$3{_MARK}$2{_MARK}")
+    quoted = F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
+    return F.when(~F.contains(value, F.lit(_MARK)), quoted)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -59,17 +61,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     projections through a generator, so every message is parsed exactly once
     however many checks and measures read its fields.
     """
-    whole = F.concat(F.lit(f'{{"{_VALUE}":'), F.col("value"), F.lit(f',"{_END}":"1"}}'))
+    whole = F.concat(F.lit(f'{{"{_VALUE}":'), _numbers_quoted(F.col("value")), F.lit(f',"{_END}":"1"}}'))
     keep = list(messages.columns)
     parsed = F.from_json(whole, _PARSE_SCHEMA, _STRICT)
     staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
     value = F.col(f"_parsed.{_VALUE}")
     is_json = value.isNotNull() & F.col(f"_parsed.{_END}").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-    as_written = F.from_json(_numbers_quoted(F.col("value")), _FIELDS, {"mode": "PERMISSIVE"})
-    fields = [
-        F.when(is_json, F.when(value[name].rlike(_REWRITTEN_NUMBER), as_written[name]).otherwise(value[name])).alias(name)
-        for name in REPORT_FIELDS
-    ]
+    fields = [F.when(is_json, value[name]).alias(name) for name in REPORT_FIELDS]
     decoded = F.struct(is_json.alias("is_json"), *fields)
     return staged.select(*keep, F.explode(F.array(decoded)).alias("_decoded")).select(*keep, "_decoded.*")
 

@@ -54,7 +54,8 @@ def test_number_text_of_the_top_level_field(spark, text, fee):
 
 
 @pytest.mark.parametrize("text", [
-    "{'chargefee':'5'}", '{"chargefee":NaN}', '{"chargefee":"5"} x', '{"chargefee":"5"}{"chargefee":"6"}',
+    '{"chargefee":05}', '{"chargefee":1.2.3}', '{"chargefee":1.}', '{"chargefee":-}', '{1:2}', '{"chargefee":5 6}',
+    '{"chargefee":\x015\x01}', '{"chargefee":"a\x01"}', "{'chargefee':'5'}", '{"chargefee":NaN}', '{"chargefee":"5"} x', '{"chargefee":"5"}{"chargefee":"6"}',
     '{"chargefee":"5"},{"chargefee":"6"}', "[]", "12", "", '{"chargefee":"5"', None,
 ])
 def test_not_a_json_object(spark, text):
