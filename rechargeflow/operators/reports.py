@@ -68,6 +68,13 @@ def province_daily_overview(facts: DataFrame) -> DataFrame:
     )
 
 
+def channel_daily_overview(facts: DataFrame) -> DataFrame:
+    """Per day and sales channel, as written: orders, successes, amount."""
+    return facts.groupBy("day", "channelCode").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("success").alias("successes"), _amount().alias("amount")
+    )
+
+
 def failure_code_breakdown(facts: DataFrame) -> DataFrame:
     """Per province and result code: failed orders and share of the province's failures."""
     per_code = (

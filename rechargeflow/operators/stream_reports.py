@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.functions import columns as C
+from rechargeflow.operators.ranking import place_rows
 
 
 def _orders() -> F.Column:
@@ -288,3 +289,62 @@ def hourly_failure_label_table(facts: DataFrame) -> DataFrame:
         .groupBy(C.label("hour", "province", sep="--").alias("label"))
         .agg(_orders().cast("int").alias("failures"))
     )
+
+
+def daily_figures_as_known(facts: DataFrame) -> DataFrame:
+    """How each day's orders and amount grew with the days on which messages arrived.
+
+    The windows run over one row per day and day of arrival.
+    """
+    new = facts.groupBy("day", F.date_format("broker_ts", "yyyyMMdd").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("new_orders"), F.sum("paid").alias("_paid")
+    )
+    day = Window.partitionBy("day")
+    so_far = day.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, 0)
+    return new.select(
+        "day",
+        "arrival_day",
+        "new_orders",
+        F.col("_paid").cast("double").alias("new_amount"),
+        F.sum("new_orders").over(so_far).alias("known_orders"),
+        F.sum("_paid").over(so_far).cast("double").alias("known_amount"),
+        C.ratio(F.sum("new_orders").over(so_far), F.sum("new_orders").over(day)).alias("final_share"),
+    )
+
+
+def province_outages(facts: DataFrame, least: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``least`` failed recharges per province.
+
+    Redelivered messages count once. The rows are sorted over range partitions
+    by province and start time; all failures of a run have the same number of
+    successes before them. That number is counted within each range and added
+    to the successes of the ranges before it, so a province with very many
+    orders is spread over tasks.
+    """
+    fields = [F.col(c) for c in ("msg_id", "province", "start_ts", "success", "fee")]
+    unique = (
+        facts.where("start_ts is not null")
+        .groupBy(F.xxhash64("value").alias("_a"), F.xxhash64(F.lit(1), F.col("value")).alias("_b"))
+        .agg(F.min(F.struct(*fields)).alias("_first"))
+        .select("_first.*")
+    )
+    placed = place_rows(unique, [F.col("province"), F.col("start_ts"), F.col("msg_id")])
+    sizes = placed.groupBy("_part").agg(F.sum("success").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    here = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per range partition is broadcast.
+    counted = placed.withColumn("_here", F.sum("success").over(here)).join(F.broadcast(before), "_part")
+    return (
+        counted.where("success = 0")
+        .groupBy("province", (F.col("_here") + F.col("_before")).alias("_run"))
+        .agg(
+            F.min(F.struct("start_ts", "msg_id"))["msg_id"].alias("first_msg_id"),
+            F.min("start_ts").alias("started_at"),
+            F.max("start_ts").alias("ended_at"),
+            F.count(F.lit(1)).alias("failures"),
+            F.sum("fee").cast("double").alias("lost_amount"),
+        )
+        .where(F.col("failures") >= least)
+        .select("first_msg_id", "province", "started_at", "ended_at", "failures", "lost_amount")
+    )

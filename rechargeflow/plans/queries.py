@@ -363,6 +363,21 @@ def daily_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return S.daily_amount_reconciliation(_message_facts(spark, data_dir))
 
 
+def channel_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, successes and amount per day and sales channel."""
+    return R.channel_daily_overview(_batch_facts(spark, data_dir))
+
+
+def daily_figures_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's figures grew as late messages arrived."""
+    return S.daily_figures_as_known(_message_facts(spark, data_dir))
+
+
+def province_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's unbroken runs of failed recharges."""
+    return S.province_outages(_message_facts(spark, data_dir))
+
+
 # ------------------------------------------------------------- stream jobs
 
 
