@@ -5,12 +5,16 @@
     python -m rechargeflow stream JOB --work DIR --dictionary FILE
         (--messages DIR | --kafka-servers HOSTS --topic NAME)
         [--trigger "2 seconds"] [--max-offsets N] [--max-files N] [--fail-on-invalid]
+    python -m rechargeflow report-logs --logs PATH --dictionary FILE --work DIR
+        [--log-format json] [--dictionary-format text] [--fail-on-invalid]
 
 ``DATA_DIR`` holds ``recharge_log.parquet``, ``notify_messages.parquet`` and
 ``province_lines.parquet``. With ``--out`` the report is written as Parquet;
 otherwise its first rows are printed. ``stream`` starts one streaming job and
 keeps it running until it stops or is interrupted; rerunning it with the
-same ``--work`` folder resumes from the checkpoint.
+same ``--work`` folder resumes from the checkpoint. ``report-logs`` appends
+the failure, hourly and minute reports of a batch of logs to the tables in the
+``--work`` folder and quarantines faulty lines there.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ STREAM_JOBS = (
     "hourly_success_amount",
     "hourly_province_failures",
     "province_success_snapshot",
+    "live_report_targets",
     "total_orders",
     "microbatch_order_count",
     "message_quarantine",
@@ -70,6 +75,24 @@ def _stream(args) -> int:
     return 0
 
 
+def _report_logs(args) -> int:
+    from rechargeflow.plans.batch_jobs import LogJobConfig, province_report_run
+    from rechargeflow.session import build_session
+
+    spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    cfg = LogJobConfig(
+        logs=args.logs,
+        province_lines=args.dictionary,
+        work_dir=args.work,
+        log_format=args.log_format,
+        lines_format=args.dictionary_format,
+        on_invalid="fail" if args.fail_on_invalid else "quarantine",
+    )
+    for name, target in province_report_run(spark, cfg).items():
+        print(f"{name}: {target}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rechargeflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -95,7 +118,18 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--fail-on-invalid", action="store_true")
     stream.add_argument("--master")
     stream.add_argument("--shuffle-partitions", type=int)
+    logs = sub.add_parser("report-logs", help="append the province reports of a batch of logs")
+    logs.add_argument("--logs", required=True)
+    logs.add_argument("--dictionary", required=True)
+    logs.add_argument("--work", required=True)
+    logs.add_argument("--log-format", default="json", choices=("json", "json_column", "parquet"))
+    logs.add_argument("--dictionary-format", default="text", choices=("parquet", "text"))
+    logs.add_argument("--fail-on-invalid", action="store_true")
+    logs.add_argument("--master")
+    logs.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
+    if args.command == "report-logs":
+        return _report_logs(args)
     if args.command == "stream":
         return _stream(args)
     registry = _registry()

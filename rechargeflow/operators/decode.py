@@ -8,15 +8,9 @@ from pyspark.sql import types as T
 
 from rechargeflow.schema import CORRUPT_COLUMN, REPORT_FIELDS
 
-_FIELDS = T.StructType([T.StructField(name, T.StringType(), True) for name in REPORT_FIELDS])
-
 # A value is parsed as one field of an outer object with a field after it, so
 # text after the value's own end makes the whole invalid.
 _VALUE, _END = "_message_value", "_message_end"
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(_VALUE, _FIELDS, True), T.StructField(_END, T.StringType(), True),
-     T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
 _STRICT = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -46,14 +40,22 @@ def _numbers_quoted(value: F.Column) -> F.Column:
     return F.when(~F.contains(value, F.lit(_MARK)), quoted)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Decode each message's ``value`` into the six report fields.
+def _parse_schema(fields: tuple[str, ...]) -> T.StructType:
+    value = T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
+    return T.StructType(
+        [T.StructField(_VALUE, value, True), T.StructField(_END, T.StringType(), True),
+         T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
+    )
+
+
+def decode_messages(messages: DataFrame, names: tuple[str, ...] = REPORT_FIELDS) -> DataFrame:
+    """Decode each message's ``value`` into the six report fields, or into ``names``.
 
     Field names match case-sensitively; a missing field or JSON ``null`` is
     NULL, a string is kept as is (spaces included) and a JSON number is kept
     as the text written. Other fields, nested ones included, are ignored.
     When the value is NULL or not a JSON object, ``is_json`` is false and all
-    six fields are NULL. Message position columns and ``value`` are kept.
+    fields are NULL. Message position columns and ``value`` are kept.
     Works on batch and streaming DataFrames.
 
     The parsed value and the decoded fields are each produced by a
@@ -63,11 +65,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     whole = F.concat(F.lit(f'{{"{_VALUE}":'), _numbers_quoted(F.col("value")), F.lit(f',"{_END}":"1"}}'))
     keep = list(messages.columns)
-    parsed = F.from_json(whole, _PARSE_SCHEMA, _STRICT)
+    parsed = F.from_json(whole, _parse_schema(names), _STRICT)
     staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
     value = F.col(f"_parsed.{_VALUE}")
     is_json = value.isNotNull() & F.col(f"_parsed.{_END}").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
-    fields = [F.when(is_json, value[name]).alias(name) for name in REPORT_FIELDS]
+    fields = [F.when(is_json, value[name]).alias(name) for name in names]
     decoded = F.struct(is_json.alias("is_json"), *fields)
     return staged.select(*keep, F.explode(F.array(decoded)).alias("_decoded")).select(*keep, "_decoded.*")
 

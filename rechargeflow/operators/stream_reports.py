@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rechargeflow.functions import columns as C
+from rechargeflow.operators.facts import message_reject_reason
 from rechargeflow.operators.ranking import place_rows
 
 
@@ -291,6 +292,32 @@ def hourly_failure_label_table(facts: DataFrame) -> DataFrame:
     )
 
 
+def live_totals(counted: DataFrame) -> DataFrame:
+    """Totals of all live reports at once: ``target`` table, ``key``, ``value``.
+
+    Each counted message adds to its province's successes (``ProTop10``), and
+    one that is a fact also to its hour (``SuccNum``, ``SuccMoney``), its day
+    (``totalMoney``) and, if it failed, its hour and province
+    (``FairProvince``). One aggregation holds all of them, so a stream needs a
+    single state and decodes each message once.
+    """
+    fact, failed = message_reject_reason().isNull(), F.col("success") == 0
+    fee = C.fee_value("chargefee")
+
+    def total(target: str, key: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(target).alias("target"), key.alias("key"), value.cast("decimal(20,2)").alias("value"))
+
+    totals = F.array(
+        total("ProTop10", F.col("province"), F.col("success")),
+        F.when(fact, total("SuccNum", C.hour_of(), F.col("success"))),
+        F.when(fact, total("SuccMoney", C.hour_of(), C.paid_amount("success", fee))),
+        F.when(fact, total("totalMoney", C.day_of(), C.truncated_paid("success", fee))),
+        F.when(fact & failed, total("FairProvince", C.label(C.hour_of(), "province", sep="--"), F.lit(1))),
+    )
+    rows = counted.select(F.explode(F.array_compact(totals)).alias("total")).select("total.*")
+    return rows.groupBy("target", "key").agg(F.sum("value").alias("value"))
+
+
 def daily_figures_as_known(facts: DataFrame) -> DataFrame:
     """How each day's orders and amount grew with the days on which messages arrived.
 

@@ -224,6 +224,32 @@ def province_minutely_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return BJ.read_label_table(spark, target)
 
 
+def json_log_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch job over raw JSON texts: all three province tables appended in one run; read back as one.
+
+    The texts are those of the stored messages, each taken as a log line of any service.
+    """
+    cfg = BJ.LogJobConfig(
+        logs=table_path(data_dir, "notify_messages"),
+        province_lines=table_path(data_dir, "province_lines"),
+        work_dir=run_folder(spark, "json_log_report"),
+        log_format="json_column",
+    )
+    targets = BJ.province_report_run(spark, cfg)
+    rates = BJ.read_failure_table(spark, targets["LxFairPro"]).select(
+        F.lit("LxFairPro").alias("target"), F.col("province").alias("label"),
+        F.col("orders").cast("bigint").alias("orders"), F.col("failure_rate").alias("value"),
+    )
+    for name in ("hourCountAndMoney", "minuteCountAndMoney"):
+        rates = rates.unionByName(
+            BJ.read_label_table(spark, targets[name]).select(
+                F.lit(name).alias("target"), "label", F.col("orders").cast("bigint").alias("orders"),
+                F.col("amount").alias("value"),
+            )
+        )
+    return rates
+
+
 def facts_by_day_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows written one folder per day (reruns replace their days); the table read back."""
     target = BJ.facts_by_day_export(spark, _log_job(spark, data_dir, "facts_by_day"))
@@ -434,6 +460,13 @@ def province_success_snapshot_stream_job(spark: SparkSession, data_dir: str) ->
     return SJ.read_snapshots(spark, job)
 
 
+def live_report_targets_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream job: all live report tables kept current by one stream; every total handed over, by batch."""
+    job = SJ.live_report_targets_stream_job(spark, message_stream_config(spark, data_dir, "live_targets"))
+    _finish(job)
+    return SJ.read_handed_over(spark, job)
+
+
 def total_orders_scalar_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream job: running order total stored under sumOrders; the store read back."""
     job = SJ.total_orders_stream_job(spark, message_stream_config(spark, data_dir, "total_orders"))

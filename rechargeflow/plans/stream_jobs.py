@@ -43,7 +43,14 @@ from rechargeflow.sinks.stores import (
     write_hash_totals_to_redis,
     write_scalar,
 )
-from rechargeflow.sinks.tables import JdbcTarget, merge_by_key, read_table, replace_partitions, table_exists
+from rechargeflow.sinks.tables import (
+    JdbcTarget,
+    merge_by_key,
+    read_batches,
+    read_table,
+    table_exists,
+    write_batch,
+)
 from rechargeflow.sources.dictionary import load_dictionary
 from rechargeflow.sources.messages import read_message_stream
 from rechargeflow.streaming.runner import (
@@ -73,6 +80,14 @@ SNAPSHOT_SCHEMA = T.StructType(
 BATCH_COUNT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("orders", T.LongType())]
 )
+HANDED_OVER_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("target", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),
@@ -95,8 +110,8 @@ class MessageStreamConfig:
     on a cluster it must be shared storage. ``trigger`` is
     ``"available_now"``, ``"once"`` or an interval such as ``"2 seconds"``.
 
-    With ``database``, upserted tables go there, each under its own name in
-    place of ``database.table``. With ``redis`` (host, port, db), the daily
+    With ``database``, upserted tables and province snapshots go there, each
+    under its own name in place of ``database.table``. With ``redis`` (host, port, db), the daily
     amounts go to a Redis hash.
     """
 
@@ -199,6 +214,25 @@ def _merge_writer(cfg: MessageStreamConfig, table: str, keys: list[str]) -> Batc
     return write
 
 
+def _write_daily_amounts(cfg: MessageStreamConfig, days: DataFrame) -> None:
+    totals = hash_rows(days, DAILY_AMOUNT_HASH, "day", "amount")
+    if cfg.redis is None:
+        write_hash_totals(totals, cfg.path("tables", "hashes"))
+    else:
+        write_hash_totals_to_redis(totals, **cfg.redis)
+
+
+def _write_snapshot(cfg: MessageStreamConfig, counts: DataFrame, batch_id: int) -> None:
+    """Add the successes of all provinces, sorted by name, under the batch id."""
+    snapshot = S.province_sorted(counts).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "province", F.col("successes").cast("int").alias("successes")
+    )
+    if cfg.database is None:
+        write_batch(snapshot, cfg.path("tables", "ProTop10"), batch_id)
+    else:
+        merge_by_key(snapshot, _upsert_target(cfg, "ProTop10"), ["batch_id", "province"])
+
+
 def daily_amount_stream_job(
     spark: SparkSession, cfg: MessageStreamConfig, deliver: Deliver | None = None
 ) -> StreamJob:
@@ -209,11 +243,7 @@ def daily_amount_stream_job(
     target = cfg.path("tables", "hashes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = hash_rows(batch, DAILY_AMOUNT_HASH, "day", "amount")
-        if cfg.redis is None:
-            write_hash_totals(totals, target)
-        else:
-            write_hash_totals_to_redis(totals, **cfg.redis)
+        _write_daily_amounts(cfg, batch)
 
     return _run(spark, cfg, S.daily_amount(facts), decoded, write, target=target,
                 output_mode="update", name="daily_amount", deliver=deliver)
@@ -284,12 +314,7 @@ def province_success_snapshot_stream_job(
         seen = batch.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0]
         last = dict(read_scalar_store(spark, progress).collect()) if table_exists(spark, progress) else {}
         if seen != last.get("messages", 0) or batch_id == last.get("batch_id"):
-            snapshot = S.province_sorted(batch).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "province",
-                F.col("successes").cast("int").alias("successes"),
-            )
-            replace_partitions(snapshot, target, ["batch_id"])
+            _write_snapshot(cfg, batch, batch_id)
             now = spark.createDataFrame([("messages", seen), ("batch_id", batch_id)], SCALAR_SCHEMA)
             merge_by_key(now, progress, ["name"])
         batch.unpersist()
@@ -298,6 +323,44 @@ def province_success_snapshot_stream_job(
                 output_mode="complete", name="province_success_snapshot", deliver=deliver)
 
 
+def live_report_targets_stream_job(
+    spark: SparkSession, cfg: MessageStreamConfig, deliver: Deliver | None = None
+) -> StreamJob:
+    """One stream that keeps all live report tables current.
+
+    Each micro-batch hands over every key it touched with its new total:
+    ``SuccNum``, ``SuccMoney`` and ``FairProvince`` are upserted, daily amounts
+    go to the hash ``totalMoney``, and ``ProTop10`` gets a snapshot of all
+    provinces. What was handed over is logged under the batch id in the job's
+    target table. Totals are absolute, so a replayed micro-batch changes nothing.
+    """
+    decoded = _decoded_stream(spark, cfg)
+    checked = valid_recharge_messages(decoded, "fail") if cfg.on_invalid == "fail" else decoded
+    totals = S.live_totals(counted_messages(checked, _dictionary(spark, cfg)))
+    target, provinces = cfg.path("tables", "handed_over"), cfg.path("tables", "ProTop10_totals")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def changed(name: str, key: str, value: str, kind: str) -> DataFrame:
+            rows = batch.where(F.col("target") == name)
+            return rows.select(F.col("key").alias(key), F.col("value").cast(kind).alias(value))
+
+        _merge_writer(cfg, "SuccNum", ["hour"])(changed("SuccNum", "hour", "successes", "int"), batch_id)
+        _merge_writer(cfg, "SuccMoney", ["hour"])(changed("SuccMoney", "hour", "amount", "double"), batch_id)
+        _merge_writer(cfg, "FairProvince", ["label"])(changed("FairProvince", "label", "failures", "int"), batch_id)
+        _write_daily_amounts(cfg, changed("totalMoney", "day", "amount", "bigint"))
+        counts = changed("ProTop10", "province", "successes", "bigint")
+        merge_by_key(counts, provinces, ["province"])
+        counts = read_table(batch.sparkSession, provinces, counts.schema)
+        _write_snapshot(cfg, counts, batch_id)
+        state = counts.select(F.lit("ProTop10").alias("target"), F.col("province").alias("key"), F.col("successes").alias("value"))
+        handed = batch.where("target <> 'ProTop10'").unionByName(state)
+        handed = handed.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "target", "key", F.col("value").cast("double"))
+        write_batch(handed, target, batch_id)
+
+    return _run(spark, cfg, totals, decoded, write, target=target,
+                output_mode="update", name="live_report_targets", deliver=deliver)
+
+
 def total_orders_stream_job(
     spark: SparkSession, cfg: MessageStreamConfig, deliver: Deliver | None = None
 ) -> StreamJob:
@@ -322,7 +385,7 @@ def microbatch_order_count_stream_job(
     target = cfg.path("tables", "batch_orders")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(S.batch_order_count(batch, batch_id), target, ["batch_id"])
+        write_batch(S.batch_order_count(batch, batch_id), target, batch_id)
 
     return _run(spark, cfg, facts.select("msg_id"), decoded, write, target=target,
                 output_mode="append", name="microbatch_order_count", deliver=deliver)
@@ -367,11 +430,15 @@ def read_fail_province(spark: SparkSession, job: StreamJob) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, job: StreamJob) -> DataFrame:
-    return read_table(spark, job.target, SNAPSHOT_SCHEMA)
+    return read_batches(spark, job.target, SNAPSHOT_SCHEMA)
 
 
 def read_batch_counts(spark: SparkSession, job: StreamJob) -> DataFrame:
-    return read_table(spark, job.target, BATCH_COUNT_SCHEMA)
+    return read_batches(spark, job.target, BATCH_COUNT_SCHEMA)
+
+
+def read_handed_over(spark: SparkSession, job: StreamJob) -> DataFrame:
+    return read_batches(spark, job.target, HANDED_OVER_SCHEMA)
 
 
 def read_hashes(spark: SparkSession, job: StreamJob) -> DataFrame:

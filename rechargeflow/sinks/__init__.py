@@ -3,9 +3,11 @@
 from rechargeflow.sinks.tables import (
     append_rows,
     merge_by_key,
+    read_batches,
     read_table,
     replace_partitions,
     table_exists,
+    write_batch,
 )
 from rechargeflow.sinks.stores import (
     hash_rows,
@@ -20,11 +22,13 @@ __all__ = [
     "append_rows",
     "hash_rows",
     "merge_by_key",
+    "read_batches",
     "read_hash_store",
     "read_scalar_store",
     "read_table",
     "replace_partitions",
     "table_exists",
+    "write_batch",
     "write_hash_totals",
     "write_hash_totals_to_redis",
     "write_scalar",

@@ -1,6 +1,6 @@
 """Report tables stored as Parquet folders.
 
-Three write patterns cover every report:
+Four write patterns cover every report:
 
 * ``append_rows`` adds rows; running a batch job twice stores them twice.
 * ``replace_partitions`` rewrites only the partition values present in the
@@ -12,6 +12,9 @@ Three write patterns cover every report:
   version, so an interrupted merge loses nothing. Writing the same absolute
   totals twice leaves the table unchanged, which makes streaming sinks safe to
   replay.
+* ``write_batch`` stores the rows of one micro-batch under its id. A replayed
+  micro-batch replaces its own rows, and finished ones are gathered into larger
+  folders, so a long-running stream does not leave one folder for each.
 
 Append and merge also accept a JDBC target (see ``JdbcTarget``): append uses
 Spark's JDBC writer and merge writes a staging table and runs one MERGE
@@ -31,8 +34,14 @@ from pyspark.sql import types as T
 
 
 VERSION = re.compile(r"version=(\d{10})")
+#: One micro-batch, or all from the first to the last of the two ids.
+BATCHES = re.compile(r"batches=(\d{10})-(\d{10})")
+#: Finished micro-batches that are gathered into one folder.
+GATHERED = 100
 #: Version folders written by this process, by table; only these are ever removed.
 _own_versions: dict[str, list[str]] = {}
+#: Folders of single micro-batches written by this process, by table, then id.
+_own_batches: dict[str, dict[int, str]] = {}
 
 
 @dataclass(frozen=True)
@@ -150,3 +159,59 @@ def merge_by_key(df: DataFrame, target: str | JdbcTarget, keys: list[str]) -> No
     while len(own) > 2:
         fs, old = _fs_path(spark, own.pop(0))
         fs.delete(old, True)
+
+
+def _batch_folders(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """First and last id of the complete folders that make up the table.
+
+    A folder whose micro-batches a wider one holds too is left out.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        match = BATCHES.fullmatch(status.getPath().getName())
+        if match and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(match[1]), int(match[2])))
+    kept: list[tuple[int, int]] = []
+    for first, last in sorted(found, key=lambda ids: (ids[0], -ids[1])):
+        if not kept or last > kept[-1][1]:
+            kept.append((first, last))
+    return kept
+
+
+def _batches_path(path: str, first: int, last: int) -> str:
+    return f"{path.rstrip('/')}/batches={first:010d}-{last:010d}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, gathered: int = GATHERED) -> None:
+    """Store the rows of one micro-batch; the same id again replaces them.
+
+    Once ``gathered`` earlier micro-batches lie in folders of their own, their
+    rows are copied into one. A stream repeats only its latest micro-batch, so
+    the earlier ones are final. Single folders are removed one gathering later,
+    which leaves readers time to finish, and only by the process that wrote them.
+    """
+    spark = df.sparkSession
+    folder = _batches_path(path, batch_id, batch_id)
+    df.write.mode("overwrite").parquet(folder)
+    own = _own_batches.setdefault(path, {})
+    own[batch_id] = folder
+    folders = _batch_folders(spark, path)
+    single = [first for first, last in folders if first == last and first < batch_id]
+    if len(single) < gathered:
+        return
+    rows = spark.read.schema(df.schema).parquet(*[_batches_path(path, n, n) for n in single])
+    rows.write.mode("overwrite").parquet(_batches_path(path, single[0], single[-1]))
+    for n in [n for n in own if n < single[0]]:
+        fs, old = _fs_path(spark, own.pop(n))
+        fs.delete(old, True)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows stored by ``write_batch``; none if nothing was stored yet."""
+    folders = [_batches_path(path, first, last) for first, last in _batch_folders(spark, path)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -7,8 +7,6 @@ topic or from Parquet files holding delivered messages.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +29,13 @@ def _file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         # The file stream source watches folders; a single stored file is
         # watched through its folder with a name filter.
-        folder, name = os.path.split(path)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
     return reader.parquet(path)
 
 
