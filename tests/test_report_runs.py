@@ -11,6 +11,7 @@ from rechargeflow.__main__ import main
 from rechargeflow.plans import batch_jobs as BJ
 from rechargeflow.plans import queries as Q
 from rechargeflow.plans import stream_jobs as SJ
+from rechargeflow.sinks import tables
 from rechargeflow.sinks.tables import read_batches, write_batch
 from tests import golden
 
@@ -105,3 +106,23 @@ def test_finished_batches_are_gathered(spark, scratch, tmp_path):
     got = read_batches(spark, scratch, spark.createDataFrame([], schema).schema)
     assert sorted(map(tuple, got.collect())) == [(n, v) for n in range(11) for v in "ab"]
     assert len(list(tmp_path.glob("batches=*"))) < 11
+
+
+def test_live_targets_in_a_database(spark, scratch, monkeypatch):
+    # Stands in for the database: keeps what each table is given.
+    given: dict[str, list[tuple]] = {}
+    monkeypatch.setattr(
+        tables, "_merge_jdbc", lambda df, target: given.setdefault(target.table, []).extend(map(tuple, df.collect()))
+    )
+    cfg = SJ.MessageStreamConfig(
+        work_dir=f"{scratch}/work",
+        messages=golden.write_message_batches(spark, scratch, [[1, 2, 3, 4, 5], [6, 7, 8, 9, 10]]),
+        province_lines=golden.write_dictionary(scratch),
+        lines_format="text",
+        max_files_per_trigger=1,
+        database=tables.JdbcTarget(url="jdbc:none://nowhere", table="", merge_sql="unused"),
+    )
+    SJ.live_report_targets_stream_job(spark, cfg).await_completion()
+    assert set(given) == {"SuccNum", "SuccMoney", "FairProvince", "ProTop10"}
+    assert sorted(given["ProTop10"]) == [(0, "Guangdong", 1), (0, "北京", 2),
+                                         (1, "999", 0), (1, "Guangdong", 2), (1, "Tianjin", 1), (1, "北京", 3)]
