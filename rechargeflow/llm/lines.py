@@ -3,8 +3,8 @@
 Documents that share lines are found through line hashes, each later document
 is aligned with the earlier ones in the manner of patience diff, and aligned
 blocks of enough words are deleted from the later document. Lines here end at a
-line break or after a sentence, so a passage is found in the middle of a
-paragraph too.
+line break or after a sentence, and long sentences are cut further, so a
+passage is found in the middle of a paragraph too.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
+from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,11 +24,29 @@ from rechargeflow.config import stored_copy
 
 #: A line with the white space after it: up to a line break or the end of a sentence.
 LINES = re.compile(r"(?:[^\n.!?…。！？]+|[.!?…。！？](?!\s))*(?:[.!?…。！？]?\s+|$)").findall
+WORDS = re.compile(r"\s*\S+\s*").findall
+#: Lines of more words are cut after every word whose checksum is a multiple of ``CUT``.
+LONG, CUT = 20, 8
 
 
 def split_lines(text: str) -> list[str]:
-    """Lines whose concatenation is the text."""
-    return [line for line in LINES(text) if line]
+    """Lines whose concatenation is the text.
+
+    Where a long line is cut depends on the words alone, so a passage is cut
+    alike wherever it stands.
+    """
+    out = []
+    for line in LINES(text):
+        words = WORDS(line) if len(line) > 2 * LONG else []
+        if len(words) > LONG:
+            start = 0
+            for end, word in enumerate(words, 1):
+                if end == len(words) or crc32(word.strip().encode("utf-8", "replace")) % CUT == 0:
+                    out.append("".join(words[start:end]))
+                    start = end
+        elif line:
+            out.append(line)
+    return out
 
 
 def line_keys(lines: list[str]) -> list[int]:
@@ -53,50 +72,69 @@ def longest_rising(values: list[int]) -> list[int]:
 
 
 def repeated_lines(keys: list[int], words: list[int], earlier: dict[int, tuple[int, int]], min_words: int) -> set[int]:
-    """Positions of the lines to delete from a document.
+    """Positions of the lines to delete from a document without blank lines.
 
     ``earlier`` maps a line's key to the first document that has it and the
-    line's position there. Lines that are unique in the document and point to
-    the same earlier document are its anchors; the longest run of them in
-    common order is kept. A block grows from anchors over neighbouring lines
-    that occur earlier too, and counts when it has ``min_words`` words.
+    line's position there. For each earlier document, the longest run of lines
+    in common order is aligned; a line that the document repeats is aligned
+    where its first occurrence is. Aligned lines form a block if between them
+    are only lines that other earlier documents have, of fewer than
+    ``min_words`` words. A block that has ``min_words`` words counts, and such
+    lines right before and after it go with it.
     """
-    places: dict[int, int] = {}
+    places: dict[int, list[int]] = {}
     for n, key in enumerate(keys):
-        places[key] = n if key not in places else -1
-    by_document: dict[int, list[tuple[int, int]]] = {}
-    for key, n in places.items():
-        if n >= 0 and key in earlier:
-            document, there = earlier[key]
-            by_document.setdefault(document, []).append((n, there))
-    anchors = set()
-    for pairs in by_document.values():
-        pairs.sort()
-        anchors.update(pairs[i][0] for i in longest_rising([there for _, there in pairs]))
+        if key in earlier:
+            places.setdefault(key, []).append(n)
+    by_document: dict[int, list[int]] = {}
+    for key in places:
+        by_document.setdefault(earlier[key][0], []).append(key)
+    words_before = [0, *accumulate(words)]
+    new_before = [0, *accumulate(key not in earlier for key in keys)]
     out: set[int] = set()
-    start = 0
-    while start < len(keys):
-        end = start
-        while end < len(keys) and (keys[end] in earlier or (end > start and not words[end])):
-            end += 1
-        if end > start and sum(words[start:end]) >= min_words and not anchors.isdisjoint(range(start, end)):
-            out.update(range(start, end))
-        start = end + 1
+    for shared in by_document.values():
+        aligned = [shared[i] for i in longest_rising([earlier[key][1] for key in shared])]
+        spots = sorted(n for key in aligned for n in places[key])
+        start = 0
+        for i, n in enumerate(spots):
+            if i + 1 < len(spots):
+                after = spots[i + 1]
+                if new_before[after] == new_before[n] and words_before[after] - words_before[n + 1] < min_words:
+                    continue
+            first, last, start = spots[start], n, i + 1
+            if words_before[last + 1] - words_before[first] >= min_words:
+                while first and keys[first - 1] in earlier:
+                    first -= 1
+                while last + 1 < len(keys) and keys[last + 1] in earlier:
+                    last += 1
+                out.update(range(first, last + 1))
     return out
 
 
+def without_passages(text: str, earlier: dict[int, tuple[int, int]], min_words: int) -> tuple[str, int]:
+    """The text without its repeated passages, and the number of words removed."""
+    lines = split_lines(text)
+    solid = [n for n, line in enumerate(lines) if not line.isspace()]
+    words = [len(lines[n].split()) for n in solid]
+    drop = repeated_lines(line_keys([lines[n] for n in solid]), words, earlier, min_words)
+    gone = {solid[n] for n in drop}
+    # Blank lines go with the passage before them.
+    for n, line in enumerate(lines):
+        if line.isspace() and n - 1 in gone:
+            gone.add(n)
+    return "".join(line for n, line in enumerate(lines) if n not in gone), sum(words[n] for n in drop)
+
+
 def _first_places(docs: DataFrame) -> DataFrame:
-    """(id, key, place) for each different line of each document; blank lines are left out."""
+    """(id, key, place) for each different line of each document; blank lines don't count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             owner, key, place = [], [], []
             for n, text in enumerate(b["text"]):
-                lines = [line for line in split_lines(text.as_py() or "")]
                 first: dict[int, int] = {}
-                for at, (k, line) in enumerate(zip(line_keys(lines), lines)):
-                    if k not in first and not line.isspace():
-                        first[k] = at
+                for at, k in enumerate(line_keys([line for line in split_lines(text.as_py() or "") if not line.isspace()])):
+                    first.setdefault(k, at)
                 owner += [n] * len(first)
                 key += first.keys()
                 place += first.values()
@@ -108,7 +146,7 @@ def _first_places(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 30, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """All columns of ``docs``, with repeated passages gone from the text.
 
@@ -142,12 +180,8 @@ def remove_repeated_passages(
             for text, earlier in zip(b[text_col], b["_earlier"]):
                 text, gone = text.as_py(), 0
                 if text and earlier.is_valid:
-                    lines = split_lines(text)
-                    words = [len(line.split()) for line in lines]
                     known = {e["key"]: (e["document"], e["there"]) for e in earlier.as_py()}
-                    drop = repeated_lines(line_keys(lines), words, known, min_words)
-                    text = "".join(line for n, line in enumerate(lines) if n not in drop)
-                    gone = sum(words[n] for n in drop)
+                    text, gone = without_passages(text, known, min_words)
                 texts.append(text)
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(

@@ -33,6 +33,26 @@ def test_passages_and_copies(spark):
     assert got == sorted(want, key=str)
 
 
+def test_long_sentences_and_repetition_inside_a_copy(spark):
+    rng = random.Random(5)
+    endless = [sentence(rng, 200).replace(".", "") for _ in range(3)]
+    drumming = "".join(f"{w}! " for w in sentence(rng, 40).split()) * 4
+    got = clean(spark, [(1, endless[0]), (2, endless[1] + endless[0] + endless[2]), (3, drumming), (4, drumming)])
+    assert got[0] == (1, endless[0], 0)
+    assert got[1][1].startswith(endless[1][:700]) and got[1][1].endswith(endless[2][-700:])
+    assert 150 <= got[1][2] <= 200
+    assert got[2:] == [(3, drumming, 0), (4, "", 160)]
+
+
+def test_common_lines_of_different_documents_are_no_passage(spark):
+    rng = random.Random(6)
+    common = [sentence(rng, 18) for _ in range(3)]
+    own = [sentence(rng, 15) for _ in range(8)]
+    rows = [(n, own[2 * n] + common[n] + own[2 * n + 1]) for n in range(3)]
+    rows.append((3, own[6] + "".join(common) + own[7]))
+    assert clean(spark, rows) == [(i, t, 0) for i, t in rows]
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == []
 
@@ -40,7 +60,7 @@ def test_empty_table(spark):
 def test_lines_rebuild_the_text():
     rng = random.Random(4)
     for _ in range(500):
-        text = "".join(rng.choices("ab.!? \n\té。", k=40))
+        text = "".join(rng.choices("ab.!? \n\té。" + "c " * rng.randrange(40), k=120))
         assert "".join(split_lines(text)) == text
 
 
