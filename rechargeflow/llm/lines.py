@@ -13,7 +13,6 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
-from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -24,9 +23,9 @@ from rechargeflow.config import stored_copy
 
 #: A line with the white space after it: up to a line break or the end of a sentence.
 LINES = re.compile(r"(?:[^\n.!?…。！？]+|[.!?…。！？](?!\s))*(?:[.!?…。！？]?\s+|$)").findall
-WORDS = re.compile(r"\s*\S+\s*").findall
-#: Lines of more words are cut after every word whose checksum is a multiple of ``CUT``.
-LONG, CUT = 20, 8
+#: Lines of more characters are cut after every word of eight characters.
+LONG = 120
+PIECES = re.compile(r".*?(?<!\S)\S{8}\s+|.+", re.DOTALL).findall
 
 
 def split_lines(text: str) -> list[str]:
@@ -37,13 +36,8 @@ def split_lines(text: str) -> list[str]:
     """
     out = []
     for line in LINES(text):
-        words = WORDS(line) if len(line) > 2 * LONG else []
-        if len(words) > LONG:
-            start = 0
-            for end, word in enumerate(words, 1):
-                if end == len(words) or crc32(word.strip().encode("utf-8", "replace")) % CUT == 0:
-                    out.append("".join(words[start:end]))
-                    start = end
+        if len(line) > LONG:
+            out += PIECES(line)
         elif line:
             out.append(line)
     return out
@@ -180,7 +174,8 @@ def remove_repeated_passages(
             for text, earlier in zip(b[text_col], b["_earlier"]):
                 text, gone = text.as_py(), 0
                 if text and earlier.is_valid:
-                    known = {e["key"]: (e["document"], e["there"]) for e in earlier.as_py()}
+                    key, document, there = (earlier.values.field(c).to_pylist() for c in ("key", "document", "there"))
+                    known = dict(zip(key, zip(document, there)))
                     text, gone = without_passages(text, known, min_words)
                 texts.append(text)
                 removed.append(gone)

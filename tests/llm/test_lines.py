@@ -35,7 +35,7 @@ def test_passages_and_copies(spark):
 
 def test_long_sentences_and_repetition_inside_a_copy(spark):
     rng = random.Random(5)
-    endless = [sentence(rng, 200).replace(".", "") for _ in range(3)]
+    endless = ["".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 12))) + " " for _ in range(200)) for _ in range(3)]
     drumming = "".join(f"{w}! " for w in sentence(rng, 40).split()) * 4
     got = clean(spark, [(1, endless[0]), (2, endless[1] + endless[0] + endless[2]), (3, drumming), (4, drumming)])
     assert got[0] == (1, endless[0], 0)
