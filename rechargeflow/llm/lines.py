@@ -45,7 +45,7 @@ def split_lines(text: str) -> list[str]:
 
 def line_keys(lines: list[str]) -> list[int]:
     """Signed 64-bit hashes of the lines without the white space around them."""
-    return [xxhash.xxh64_intdigest(line.strip().encode("utf-8", "replace")) - (1 << 63) for line in lines]
+    return [xxhash.xxh64_intdigest(line.strip()) - (1 << 63) for line in lines]
 
 
 def longest_rising(values: list[int]) -> list[int]:
@@ -126,9 +126,8 @@ def _first_places(docs: DataFrame) -> DataFrame:
         for b in batches:
             owner, key, place = [], [], []
             for n, text in enumerate(b["text"]):
-                first: dict[int, int] = {}
-                for at, k in enumerate(line_keys([line for line in split_lines(text.as_py() or "") if not line.isspace()])):
-                    first.setdefault(k, at)
+                keys = line_keys([line for line in split_lines(text.as_py() or "") if not line.isspace()])
+                first = dict(zip(reversed(keys), reversed(range(len(keys)))))  # the first place of a repeated line stays
                 owner += [n] * len(first)
                 key += first.keys()
                 place += first.values()
