@@ -1,141 +1,187 @@
-"""Removing passages that an earlier document already has, by aligning lines.
+"""Removing passages that an earlier document already has, exact to the word.
 
-Documents that share lines are found through line hashes, each later document
-is aligned with the earlier ones in the manner of patience diff, and aligned
-blocks of enough words are deleted from the later document. Lines here end at a
-line break or after a sentence, and long sentences are cut further, so a
-passage is found in the middle of a paragraph too.
+A passage is a number of words in a row. Each run of that many words is a
+window, and a word goes if a window around it stands in an earlier document.
+Windows are named by hashes. Most text stands in one document only, so a first
+reading finds short phrases that occur again, and a second one compares only
+windows around such phrases.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rechargeflow.config import stored_copy
+BASE = 0x9E3779B97F4A7C15
+#: Characters hashed together; a longer text is hashed alone.
+TOGETHER = 1 << 17
+#: Bits that tell which phrases occur again; when they fill up, more windows are compared, with the same result.
+PHRASE_BITS = 1 << 28
+BLANK = np.array([chr(p).isspace() for p in range(0x3001)] + [False])
 
-#: A line with the white space after it: up to a line break or the end of a sentence.
-LINES = re.compile(r"(?:[^\n.!?…。！？]+|[.!?…。！？](?!\s))*(?:[.!?…。！？]?\s+|$)").findall
-#: Lines of more characters are cut after every word of eight characters.
-LONG = 120
-PIECES = re.compile(r".*?(?<!\S)\S{8}\s+|.+", re.DOTALL).findall
 
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse, modulo 2^64."""
+    out = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        row = np.full(size, base, np.uint64)
+        row[0] = 1
+        out.append(np.cumprod(row, dtype=np.uint64))
+    return out[0], out[1]
 
-def split_lines(text: str) -> list[str]:
-    """Lines whose concatenation is the text.
 
-    Where a long line is cut depends on the words alone, so a passage is cut
-    alike wherever it stands.
-    """
-    out = []
-    for line in LINES(text):
-        if len(line) > LONG:
-            out += PIECES(line)
-        elif line:
-            out.append(line)
-    return out
-
-
-def line_keys(lines: list[str]) -> list[int]:
-    """Signed 64-bit hashes of the lines without the white space around them."""
-    return [xxhash.xxh64_intdigest(line.strip()) - (1 << 63) for line in lines]
-
-
-def longest_rising(values: list[int]) -> list[int]:
-    """Indexes of a longest strictly rising subsequence, by patience sorting."""
-    tops: list[int] = []
-    piles: list[int] = []
-    before = [-1] * len(values)
-    for i, v in enumerate(values):
-        pile = bisect_left(tops, v)
-        before[i] = piles[pile - 1] if pile else -1
-        tops[pile : pile + 1] = [v]
-        piles[pile : pile + 1] = [i]
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(i)
-        i = before[i]
-    return out[::-1]
-
-
-def repeated_lines(keys: list[int], words: list[int], earlier: dict[int, tuple[int, int]], min_words: int) -> set[int]:
-    """Positions of the lines to delete from a document without blank lines.
-
-    ``earlier`` maps a line's key to the first document that has it and the
-    line's position there. For each earlier document, the longest run of lines
-    in common order is aligned; a line that the document repeats is aligned
-    where its first occurrence is. Aligned lines form a block if between them
-    are only lines that other earlier documents have, of fewer than
-    ``min_words`` words. A block that has ``min_words`` words counts, and such
-    lines right before and after it go with it.
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32))
+
+
+def word_starts(points: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start in joined texts, and which characters are white space."""
+    blank = BLANK[np.minimum(points, len(BLANK) - 1)]
+    start = ~blank
+    start[1:] &= blank[:-1]
+    begins = begins[begins < len(points)]
+    start[begins] = ~blank[begins]
+    return np.flatnonzero(start), blank
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+
+
+def windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``size`` words: its hash, its phrase, its text's number and its first word's place there.
+
+    The phrase is the one with the smallest hash among those in the window,
+    so equal windows have equal phrases.
     """
-    places: dict[int, list[int]] = {}
-    for n, key in enumerate(keys):
-        if key in earlier:
-            places.setdefault(key, []).append(n)
-    by_document: dict[int, list[int]] = {}
-    for key in places:
-        by_document.setdefault(earlier[key][0], []).append(key)
-    words_before = [0, *accumulate(words)]
-    new_before = [0, *accumulate(key not in earlier for key in keys)]
-    out: set[int] = set()
-    for shared in by_document.values():
-        aligned = [shared[i] for i in longest_rising([earlier[key][1] for key in shared])]
-        spots = sorted(n for key in aligned for n in places[key])
-        start = 0
-        for i, n in enumerate(spots):
-            if i + 1 < len(spots):
-                after = spots[i + 1]
-                if new_before[after] == new_before[n] and words_before[after] - words_before[n + 1] < min_words:
-                    continue
-            first, last, start = spots[start], n, i + 1
-            if words_before[last + 1] - words_before[first] >= min_words:
-                while first and keys[first - 1] in earlier:
-                    first -= 1
-                while last + 1 < len(keys) and keys[last + 1] in earlier:
-                    last += 1
-                out.update(range(first, last + 1))
-    return out
-
-
-def without_passages(text: str, earlier: dict[int, tuple[int, int]], min_words: int) -> tuple[str, int]:
-    """The text without its repeated passages, and the number of words removed."""
-    lines = split_lines(text)
-    solid = [n for n, line in enumerate(lines) if not line.isspace()]
-    words = [len(lines[n].split()) for n in solid]
-    drop = repeated_lines(line_keys([lines[n] for n in solid]), words, earlier, min_words)
-    gone = {solid[n] for n in drop}
-    # Blank lines go with the passage before them.
-    for n, line in enumerate(lines):
-        if line.isspace() and n - 1 in gone:
-            gone.add(n)
-    return "".join(line for n, line in enumerate(lines) if n not in gone), sum(words[n] for n in drop)
-
-
-def _first_places(docs: DataFrame) -> DataFrame:
-    """(id, key, place) for each different line of each document; blank lines don't count."""
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    points = code_points("".join(texts))
+    starts, blank = word_starts(points, begins)
+    count = len(starts) - size + 1
+    if count < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    up, down = _powers(max(TOGETHER * 2, 1 << len(points).bit_length()))
+    letters = points.astype(np.uint64)
+    letters[blank] = 0
+    letters *= up[: len(points)]
+    words = _mixed(np.add.reduceat(letters, starts) * down[starts])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
+    keys = _mixed((sums[size:] - sums[:-size]) * down[:count])
+    short = max(size * 2 // 5, 1)
+    least = _mixed((sums[short:] - sums[:-short]) * down[: len(words) - short + 1])
+    reach = 1
+    while reach < size - short + 1:
+        step = min(reach, size - short + 1 - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    first_word = np.searchsorted(starts, begins)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first_word, append=len(starts)))
+    whole = np.flatnonzero(owner[:count] == owner[size - 1 :])
+    owner = owner[whole]
+    return keys[whole], least[whole], owner, whole - first_word[owner]
+
+
+def stretches(phrases: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring windows with one phrase begin."""
+    new = np.ones(len(phrases), bool)
+    new[1:] = (phrases[1:] != phrases[:-1]) | (owner[1:] != owner[:-1])
+    return np.flatnonzero(new)
+
+
+def _together(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts in groups of about ``TOGETHER`` characters, each with its first row."""
+    some, chars, first = [], 0, 0
+    for n, text in enumerate(texts):
+        text = text.as_py() or ""
+        if some and chars + len(text) > TOGETHER:
+            yield first, some
+            some, chars, first = [], 0, n
+        some.append(text)
+        chars += len(text)
+    if some:
+        yield first, some
+
+
+def _repeated_phrases(docs: DataFrame, size: int) -> np.ndarray:
+    """Two bits for each slot of phrases: one occurs again in the same stretch of text, or in different ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            owner, key, place = [], [], []
-            for n, text in enumerate(b["text"]):
-                keys = line_keys([line for line in split_lines(text.as_py() or "") if not line.isspace()])
-                first = dict(zip(reversed(keys), reversed(range(len(keys)))))  # the first place of a repeated line stays
-                owner += [n] * len(first)
-                key += first.keys()
-                place += first.values()
-            yield pa.RecordBatch.from_arrays(
-                [b["id"].take(pa.array(owner, pa.int64())), pa.array(key, pa.int64()), pa.array(place, pa.int32())], ["id", "key", "place"]
-            )
+            for _, texts in _together(b["text"]):
+                keys, phrases, owner, _ = windows(texts, size)
+                at = stretches(phrases, owner)
+                if len(at):
+                    stretch = np.add.reduceat(keys, at) + keys[at] * np.uint64(2)
+                    yield pa.RecordBatch.from_arrays([pa.array(phrases[at].view(np.int64)), pa.array(stretch.view(np.int64))], ["phrase", "stretch"])
+
+    found = docs.select("text").mapInArrow(run, "phrase long, stretch long").groupBy("phrase")
+    again = found.agg(F.count("*").alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("n > 1")
+    bit = F.pmod("phrase", F.lit(PHRASE_BITS // 2)) * 2 + (F.col("low") < F.col("high")).cast("long") + 1
+    blocks = again.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block"))
+    bits = np.zeros((PHRASE_BITS // 32768, 4096), np.uint8)
+    for block, some in blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit"))).toLocalIterator():
+        bits[block - 1] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def _has_bit(bits: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def _candidates(docs: DataFrame, size: int) -> DataFrame:
+    """(id, key, place, size): ``size`` words from ``place`` on that may stand elsewhere too.
 
-    return docs.where("id is not null").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, place int")
+    Where a phrase always stands in the same stretch of text, the first
+    window is named for the whole stretch.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_phrases(docs, size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for first, texts in _together(b["text"]):
+                keys, phrases, owner, place = windows(texts, size)
+                at = stretches(phrases, owner)
+                lengths = np.diff(at, append=len(keys))
+                slot = phrases[at].view(np.int64) % (PHRASE_BITS // 2) * 2
+                varied = _has_bit(shared.value, slot + 1)
+                same = ~varied & _has_bit(shared.value, slot)
+                rows = np.concatenate([at[same], np.flatnonzero(np.repeat(varied, lengths))])
+                sizes = np.full(len(rows), size, np.int32)
+                sizes[: same.sum()] += (lengths[same] - 1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        b["id"].take(pa.array(owner[rows] + first)),
+                        pa.array(keys[rows].view(np.int64)),
+                        pa.array(place[rows].astype(np.int32)),
+                        pa.array(sizes),
+                    ],
+                    ["id", "key", "place", "size"],
+                )
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, place int, size int")
+
+
+def without_words(text: str, places: np.ndarray, sizes: np.ndarray) -> tuple[str, int]:
+    """The text without the words of the given ranges, and their number.
+
+    White space goes with the word before it, at the start of the text with the first word.
+    """
+    starts, _ = word_starts(code_points(text), np.zeros(1, np.int64))
+    depth = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(depth, places, 1)
+    np.add.at(depth, places + sizes, -1)
+    gone = np.cumsum(depth[:-1]) > 0
+    cuts = [0, *starts[1:].tolist(), len(text)]
+    turns = np.flatnonzero(np.diff(gone, prepend=True, append=True)).tolist()
+    return "".join(text[cuts[a] : cuts[b]] for a, b in zip(turns[::2], turns[1::2])), int(gone.sum())
 
 
 def remove_repeated_passages(
@@ -145,25 +191,23 @@ def remove_repeated_passages(
 
     Adds ``words_removed``. The document with the smallest id keeps a passage;
     a document that repeats others entirely ends up empty. Shorter common
-    blocks, such as a licence line or a usual opening, stay, and so does what a
-    document repeats only within itself. Null and empty texts stay as they
+    passages, such as a licence line or a usual opening, stay, and so does what
+    a document repeats only within itself. Null and empty texts stay as they
     are, and so do rows without an id. Rows with the same id count as one
     document. A column named ``words_removed`` is replaced.
 
-    Each line points to the first document that has it, not to all others, so
-    a line in very many documents costs one row for each of them.
+    Each window points to the first document that has it, not to all others, so
+    a passage in very many documents costs a row per window for each of them.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    places = stored_copy(_first_places(texts), "line-places")
-    first = places.groupBy("key").agg(F.min("id").alias("document"), F.max("id").alias("_last"))
-    first = first.where("document < _last").select("key", "document")
-    shared = stored_copy(places.join(first, "key"), "shared-lines")
-    there = shared.where("id = document").groupBy("key").agg(F.min("place").alias("there"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    # Hashing the windows again for the join takes less than storing them.
+    found = _candidates(texts, min_words)
+    first = found.groupBy("key").agg(F.min("id").alias("document"))
     earlier = (
-        shared.where("id > document")
-        .join(there, "key")
+        found.join(first, "key")
+        .where("id > document")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("key", "document", "there")).alias("_earlier"))
+        .agg(F.collect_list(F.struct("place", "size")).alias("_earlier"))
     )
     others = [c for c in docs.columns if c not in (text_col, "words_removed")]
 
@@ -173,9 +217,7 @@ def remove_repeated_passages(
             for text, earlier in zip(b[text_col], b["_earlier"]):
                 text, gone = text.as_py(), 0
                 if text and earlier.is_valid:
-                    key, document, there = (earlier.values.field(c).to_pylist() for c in ("key", "document", "there"))
-                    known = dict(zip(key, zip(document, there)))
-                    text, gone = without_passages(text, known, min_words)
+                    text, gone = without_words(text, *(earlier.values.field(c).to_numpy() for c in ("place", "size")))
                 texts.append(text)
                 removed.append(gone)
             yield pa.RecordBatch.from_arrays(

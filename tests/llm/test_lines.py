@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from rechargeflow.llm.lines import longest_rising, remove_repeated_passages, split_lines
+from rechargeflow.llm.lines import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, key string, words_removed string"
 
@@ -51,19 +51,32 @@ def test_common_lines_of_different_documents_are_no_passage(spark):
     rows = [(n, own[2 * n] + common[n] + own[2 * n + 1]) for n in range(3)]
     rows.append((3, own[6] + "".join(common) + own[7]))
     assert clean(spark, rows) == [(i, t, 0) for i, t in rows]
+    # A copy goes although parts of it stand in other documents before the one that has all of it.
+    assert clean(spark, [*rows, (4, rows[3][1])]) == [*((i, t, 0) for i, t in rows), (4, "", 84)]
 
 
 def test_empty_table(spark):
     assert clean(spark, []) == []
 
 
-def test_lines_rebuild_the_text():
+def test_every_window_against_plain_search(spark):
     rng = random.Random(4)
-    for _ in range(500):
-        text = "".join(rng.choices("ab.!? \n\té。" + "c " * rng.randrange(40), k=120))
-        assert "".join(split_lines(text)) == text
-
-
-def test_longest_rising_run():
-    assert [[5, 1, 2, 9, 3][i] for i in longest_rising([5, 1, 2, 9, 3])] == [1, 2, 3]
-    assert longest_rising([]) == []
+    texts = []
+    for n in range(150):
+        parts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 60)))]
+        for text in rng.sample(texts, min(n, rng.randrange(5))):
+            words = text.split()
+            start = rng.randrange(len(words))
+            parts.append(rng.choice(" \n\u3000").join(words[start : start + rng.randrange(25, 80)]))
+        parts.append("x y " * rng.randrange(20))
+        rng.shuffle(parts)
+        texts.append("\n ".join(parts))
+    seen, want = set(), []
+    for n, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i : i + 30]) for i in range(len(words) - 29)]
+        gone = {i + k for i, run in enumerate(runs) if run in seen for k in range(30)}
+        want.append((n, [w for i, w in enumerate(words) if i not in gone], len(gone)))
+        seen.update(runs)
+    assert sum(n > 0 for _, _, n in want) > 50
+    assert sorted((i, t.split(), n) for i, t, n in clean(spark, list(enumerate(texts)))) == want
