@@ -35,7 +35,7 @@ def test_passages_and_copies(spark):
 
 def test_long_sentences_and_repetition_inside_a_copy(spark):
     rng = random.Random(5)
-    endless = ["".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 12))) + " " for _ in range(200)) for _ in range(3)]
+    endless = [sentence(rng, 200).replace(".", "") for _ in range(3)]
     drumming = "".join(f"{w}! " for w in sentence(rng, 40).split()) * 4
     got = clean(spark, [(1, endless[0]), (2, endless[1] + endless[0] + endless[2]), (3, drumming), (4, drumming)])
     assert got[0] == (1, endless[0], 0)
@@ -44,6 +44,16 @@ def test_long_sentences_and_repetition_inside_a_copy(spark):
     assert got[2:] == [(3, drumming, 0), (4, "", 160)]
 
 
+def test_short_passages_in_mid_sentence(spark):
+    rng = random.Random(8)
+    for length in (3, 6, 8):
+        words = ["".join(rng.choices("abcdefghij", k=length)) + f"{n} " for n in range(400)]
+        rows = [(1, "".join(words[:100]))]
+        rows += [(n, "".join([*words[100 * n - 100 : 100 * n - 60], *words[20 : 50 + n - 2], *words[100 * n - 60 : 100 * n]])) for n in (2, 3)]
+        want = [rows[0], *((n, "".join(words[100 * n - 100 : 100 * n])) for n in (2, 3))]
+        assert clean(spark, rows) == [(i, t, gone) for (i, t), gone in zip(want, (0, 30, 31))]
+
+
 def test_common_lines_of_different_documents_are_no_passage(spark):
     rng = random.Random(6)
     common = [sentence(rng, 18) for _ in range(3)]
