@@ -4,13 +4,15 @@ A passage is a number of words in a row. Each run of that many words is a
 window, and a word goes if a window around it stands in an earlier document.
 Windows are named by hashes. Most text stands in one document only, so a first
 reading finds short phrases that occur again, and a second one compares only
-windows around such phrases.
+windows around such phrases. In scripts without spaces between words, each
+character counts as a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,36 @@ BASE = 0x9E3779B97F4A7C15
 TOGETHER = 1 << 17
 #: Bits that tell which phrases occur again; when they fill up, more windows are compared, with the same result.
 PHRASE_BITS = 1 << 28
-BLANK = np.array([chr(p).isspace() for p in range(0x3001)] + [False])
+#: Thai to Burmese, Khmer, Tai scripts, Balinese, Chinese and Japanese with Yi, Javanese, and their extensions.
+SPACELESS = (
+    (0xE00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x1950, 0x1AB0),
+    (0x1B00, 0x1B80),
+    (0x2E80, 0x3000),
+    (0x3001, 0x3130),
+    (0x3190, 0x4DC0),
+    (0x4E00, 0xA4D0),
+    (0xA980, 0xAA00),
+    (0xAA60, 0xAAE0),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x1B000, 0x1B170),
+    (0x20000, 0x32400),
+)
+SPACE, LETTER, ALONE, MARK = range(4)
+
+
+def _kinds() -> np.ndarray:
+    """What each code point is: white space, part of a word, a word of its own, or a mark on such a one."""
+    kinds = np.full(0x110000, LETTER, np.uint8)
+    kinds[:0x3001] = [LETTER if not chr(p).isspace() else SPACE for p in range(0x3001)]
+    for low, high in SPACELESS:
+        kinds[low:high] = [MARK if category(chr(p))[0] == "M" else ALONE for p in range(low, high)]
+    return kinds
+
+
+KINDS = _kinds()
 
 
 @lru_cache(maxsize=1)
@@ -43,12 +74,12 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def word_starts(points: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words start in joined texts, and which characters are white space."""
-    blank = BLANK[np.minimum(points, len(BLANK) - 1)]
-    start = ~blank
-    start[1:] &= blank[:-1]
-    begins = begins[begins < len(points)]
-    start[begins] = ~blank[begins]
-    return np.flatnonzero(start), blank
+    kinds = KINDS[points]
+    before = np.zeros_like(kinds)
+    before[1:] = kinds[:-1]
+    before[begins[begins < len(points)]] = SPACE
+    start = (kinds == ALONE) | ((kinds == LETTER) & (before != LETTER)) | ((kinds == MARK) & (before == SPACE))
+    return np.flatnonzero(start), kinds == SPACE
 
 
 def code_points(text: str) -> np.ndarray:

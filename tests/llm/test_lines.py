@@ -65,6 +65,20 @@ def test_common_lines_of_different_documents_are_no_passage(spark):
     assert clean(spark, [*rows, (4, rows[3][1])]) == [*((i, t, 0) for i, t in rows), (4, "", 84)]
 
 
+def test_scripts_without_spaces(spark):
+    rng = random.Random(7)
+    # Characters drawn at random for the test, no real sentences.
+    for letters in ("天地人山水火木金土日月星", "あいうえおかきくけこサシスセソ", "กขคงจฉชซญดตถ"):
+        own = ["".join(rng.choices(letters, k=40)) + "。" for _ in range(4)]
+        passage = "".join(rng.choices(letters, k=50)) + "。"
+        rows = [(1, own[0] + passage + own[1]), (2, own[2] + "A1 " + passage + "B2 " + own[3]), (3, own[0]), (4, own[2][:29])]
+        want = [rows[0], (2, own[2] + "A1 B2 " + own[3]), (3, ""), rows[3]]
+        assert clean(spark, rows) == [(i, t, n) for (i, t), n in zip(want, (0, 51, 41, 0))]
+    # A mark stays with its letter.
+    shared = "กขคงจฉชซญดตถ" * 3
+    assert clean(spark, [(1, shared + "ก"), (2, shared + "กี")]) == [(1, shared + "ก", 0), (2, "กี", 36)]
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == []
 
