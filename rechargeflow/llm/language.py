@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 BLOCK = 256
 TOGETHER = 2_000_000
+#: So many letters have a symbol of their own; rarer ones are written with three, of at most 52 values each.
 MOST_LETTERS = 94
+NOTHING = 255
 
 
 def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
@@ -58,8 +60,9 @@ def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
 class LanguageModel:
     """Languages with their parsing tables.
 
-    ``symbols`` maps code points to table columns: 0 for what is no letter,
-    then the samples' letters, then one column for all other letters.
+    ``symbols`` maps code points to one or three table columns, filled up with
+    ``NOTHING``: 0 for what is no letter, then the samples' letters, each
+    written differently, and one column for letters that no sample has.
     ``tables[k][state, symbol]`` is twice the next state, plus 1 where a new
     phrase begins. ``bits[k]`` is what naming one phrase of the sample costs.
     """
@@ -72,7 +75,9 @@ class LanguageModel:
     def encode(self, text: str) -> np.ndarray:
         """Symbols of the lower-cased text; runs of non-letters count as one."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-        codes = self.symbols[points]
+        codes = self.symbols[points].ravel()
+        if self.symbols.shape[1] > 1:
+            codes = codes[codes != NOTHING]
         return codes[(codes != 0) | (np.concatenate([[1], codes[:-1]]) != 0)]
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -127,14 +132,22 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     letters = Counter(c for t in samples.values() for c in t.lower() if c.isalpha())
     points = np.arange(0x110000, dtype="<u4")
     alphabetic = np.array([chr(p).isalpha() for p in points.tolist()])
-    symbols = np.where(alphabetic, min(len(letters), MOST_LETTERS) + 1, 0).astype(np.uint8)
-    for n, (letter, _) in enumerate(sorted(letters.most_common(MOST_LETTERS))):
-        symbols[ord(letter)] = n + 1
+    ranked = sorted(letters, key=lambda c: (-letters[c], c))
+    common, rare = sorted(ranked[:MOST_LETTERS]), sorted(ranked[MOST_LETTERS:])
+    other = len(common) + 1
+    symbols = np.full((len(points), 3 if rare else 1), NOTHING, np.uint8)
+    symbols[:, 0] = np.where(alphabetic, other, 0)
+    for n, letter in enumerate(common):
+        symbols[ord(letter), 0] = n + 1
+    base = next(b for b in range(1, 53) if b**3 >= len(rare))
+    for n, letter in enumerate(rare):
+        symbols[ord(letter)] = [other + 1 + n // base**2, other + 1 + base + n // base % base, other + 1 + 2 * base + n % base]
+    width = other + 1 + (3 * base if rare else 0)
     model = LanguageModel(languages, symbols, [], [])
     for language in languages:
         text = model.encode(samples[language])
         go = suffix_automaton(text)
-        restart = np.ones(int(symbols.max()) + 1, np.int32)
+        restart = np.ones(width, np.int32)
         for c, to in go[0].items():
             restart[c] = 2 * to + 1
         table = np.tile(restart, (len(go), 1))

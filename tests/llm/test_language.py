@@ -24,6 +24,17 @@ def test_phrases_match_plain_parsing():
         assert model.phrases([text])[0, column] == phrases
 
 
+def test_many_letters_are_told_apart():
+    # Letters in random order, made up for the test.
+    rng = np.random.default_rng(3)
+    letters = {k: [chr(p) for p in range(low, low + 900)] for k, low in (("a", 0x4E00), ("b", 0x5E00), ("c", 0xAC00))}
+    model = build_model({k: "".join(rng.choice(v, 9000)) for k, v in letters.items()})
+    codes = {bytes(model.encode(c)) for v in letters.values() for c in v}
+    assert len(codes) == 2700
+    texts = [(k, "".join(rng.choice(v, 8))) for k, v in letters.items() for _ in range(100)]
+    assert model.predict([t for _, t in texts])[0] == [k for k, _ in texts]
+
+
 def test_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
