@@ -106,6 +106,11 @@ def strict_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(TIME_PATTERN) & (part(13, 2) < 60), ts)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp as ``yyyyMMdd``, whatever the session's time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(F.unix_millis(_col(ts)) / 86_400_000).cast("int")), "yyyyMMdd")
+
+
 def duration_ms(success: Column | str, start_ts: Column | str, end_ts: Column | str) -> Column:
     """End minus start in milliseconds on success, 0 on failure.
 

@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rechargeflow.schema import CORRUPT_COLUMN, REPORT_FIELDS
+from rechargeflow.schema import REPORT_FIELDS
 
-# A value is parsed as one field of an outer object with a field after it, so
-# text after the value's own end makes the whole invalid.
-_VALUE, _END = "_message_value", "_message_end"
-_STRICT = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# A value is parsed as the first element of an array whose second one holds the
+# value's own hash. Text after the value's end changes the number of elements
+# or hides the hash, so it makes the whole invalid.
+_END = "_message_end"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's JSON reader renders a JSON number read into a text field through a
 # double, so ``50.00`` would come out as ``50.0``. Numbers are therefore turned
 # into strings first. A JSON text is a row of strings, other text and numbers;
 # what only looks like a number, or is one in the place of a field name, stays
-# as it is and makes the text invalid.
+# as it is and makes the text invalid. Whole numbers come out as written, so only
+# texts with another number after a colon are rewritten.
+_REWRITTEN = r":\s*-?(?:[0-9]++[.eE]|0)"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _TOKENS = rf'("(?:[^"\\]++|\\.)*+"|[^"0-9-]++)|({_NUMBER})(?![0-9.eE+-]|\s*:)|([0-9-][0-9.eE+-]*+)'
 # Not allowed in JSON unless escaped.
@@ -37,15 +35,7 @@ def _numbers_quoted(value: F.Column) -> F.Column:
     """
     marked = F.regexp_replace(value, _TOKENS, f"$1$3{_MARK}$2{_MARK}")
     quoted = F.translate(F.replace(marked, F.lit(_MARK * 2), F.lit("")), _MARK, '"')
-    return F.when(~F.contains(value, F.lit(_MARK)), quoted)
-
-
-def _parse_schema(fields: tuple[str, ...]) -> T.StructType:
-    value = T.StructType([T.StructField(name, T.StringType(), True) for name in fields])
-    return T.StructType(
-        [T.StructField(_VALUE, value, True), T.StructField(_END, T.StringType(), True),
-         T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-    )
+    return F.when(~value.rlike(_REWRITTEN), value).when(~F.contains(value, F.lit(_MARK)), quoted)
 
 
 def decode_messages(messages: DataFrame, names: tuple[str, ...] = REPORT_FIELDS) -> DataFrame:
@@ -63,12 +53,16 @@ def decode_messages(messages: DataFrame, names: tuple[str, ...] = REPORT_FIELDS)
     projections through a generator, so every message is parsed exactly once
     however many checks and measures read its fields.
     """
-    whole = F.concat(F.lit(f'{{"{_VALUE}":'), _numbers_quoted(F.col("value")), F.lit(f',"{_END}":"1"}}'))
+    end = F.xxhash64("value").cast("string")
+    whole = F.concat(F.lit("["), _numbers_quoted(F.col("value")), F.lit(f',{{"{_END}":"'), end, F.lit('"}]'))
     keep = list(messages.columns)
-    parsed = F.from_json(whole, _parse_schema(names), _STRICT)
+    element = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _END)])
+    parsed = F.struct(F.from_json(whole, T.ArrayType(element), _STRICT).alias("elements"), end.alias("end"))
     staged = messages.select(*keep, F.explode(F.array(parsed)).alias("_parsed"))
-    value = F.col(f"_parsed.{_VALUE}")
-    is_json = value.isNotNull() & F.col(f"_parsed.{_END}").isNotNull() & F.col(f"_parsed.{CORRUPT_COLUMN}").isNull()
+    elements = F.col("_parsed.elements")
+    value = F.get(elements, F.lit(0))
+    ended = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == F.col("_parsed.end"))
+    is_json = F.coalesce(value.isNotNull() & ended, F.lit(False))
     fields = [F.when(is_json, value[name]).alias(name) for name in names]
     decoded = F.struct(is_json.alias("is_json"), *fields)
     return staged.select(*keep, F.explode(F.array(decoded)).alias("_decoded")).select(*keep, "_decoded.*")

@@ -203,14 +203,18 @@ def message_rejects(decoded: DataFrame) -> DataFrame:
 def valid_recharge_messages(decoded: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
     """Recharge notifications that can become facts (other services dropped)."""
     _check_mode(on_invalid)
-    reason = message_reject_reason()
     if on_invalid == "fail":
-        checked = _fail_on(decoded, reason, "recharge message")
+        checked = fail_on_faulty_message(decoded)
     else:
-        checked = decoded.where(reason.isNull())
+        checked = decoded.where(message_reject_reason().isNull())
     return checked.where(F.col("is_json") & C.is_recharge())
 
 
+def fail_on_faulty_message(decoded: DataFrame) -> DataFrame:
+    """All messages, other services included; the job fails at the first faulty one."""
+    return _fail_on(decoded, message_reject_reason(), "recharge message")
+
+
 def stream_fact_rows(
     decoded: DataFrame, dictionary: DataFrame | None, on_invalid: str = "quarantine"
 ) -> DataFrame:
@@ -273,13 +277,15 @@ def recharge_duration(decoded: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def counted_messages(decoded: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Messages counted by the per-province success reports.
+def is_counted() -> Column:
+    """True for JSON recharge notifications with a result code.
 
-    JSON recharge notifications with a result code; request id, times and
-    fee are not checked here. Adds ``province`` and ``success``.
+    Request id, times and fee are not checked.
     """
-    counted = decoded.where(
-        F.col("is_json") & C.is_recharge() & F.col("bussinessRst").isNotNull()
-    ).select(*decoded.columns, C.success_flag("bussinessRst").alias("success"))
+    return F.coalesce(F.col("is_json") & C.is_recharge() & F.col("bussinessRst").isNotNull(), F.lit(False))
+
+
+def counted_messages(decoded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Messages counted by the per-province success reports, with ``province`` and ``success``."""
+    counted = decoded.where(is_counted()).select(*decoded.columns, C.success_flag("bussinessRst").alias("success"))
     return lookup_province(counted, dictionary)

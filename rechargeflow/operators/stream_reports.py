@@ -319,11 +319,11 @@ def live_totals(counted: DataFrame) -> DataFrame:
 
 
 def daily_figures_as_known(facts: DataFrame) -> DataFrame:
-    """How each day's orders and amount grew with the days on which messages arrived.
+    """How each day's orders and amount grew with the UTC days on which messages arrived.
 
     The windows run over one row per day and day of arrival.
     """
-    new = facts.groupBy("day", F.date_format("broker_ts", "yyyyMMdd").alias("arrival_day")).agg(
+    new = facts.groupBy("day", C.utc_day("broker_ts").alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("new_orders"), F.sum("paid").alias("_paid")
     )
     day = Window.partitionBy("day")

@@ -17,14 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rechargeflow.config import run_folder, table_path
+from rechargeflow.config import run_folder, stored_copy, table_path
+from rechargeflow.operators import activity as AC
 from rechargeflow.operators import facts as FX
+from rechargeflow.operators import failures as FL
 from rechargeflow.operators import forecast as FC
 from rechargeflow.operators import reports as R
 from rechargeflow.operators import stream_reports as S
 from rechargeflow.operators import decode as DC
 from rechargeflow.plans import batch_jobs as BJ
 from rechargeflow.plans import stream_jobs as SJ
+from rechargeflow.schema import REPORT_FIELDS
 from rechargeflow.sources.dictionary import dictionary_tokens, load_dictionary, read_province_lines
 from rechargeflow.sources.logs import read_recharge_log
 from rechargeflow.sources.messages import read_messages
@@ -577,3 +580,39 @@ def consumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_message_stream(spark, table_path(data_dir, "notify_messages"))
     start_file_stream(stream, f"{work}/messages", checkpoint=f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/messages")
+
+
+# ------------------------------------------- patterns, recoveries, activity
+
+
+def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of province, channel, service, amount and hour of day that fail unusually often."""
+    return FL.failure_patterns(_batch_facts(spark, data_dir))
+
+
+def failure_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times in which a province's failure rate lay above its usual level for a while."""
+    return FL.failure_rate_shifts(_batch_facts(spark, data_dir))
+
+
+def totals_at_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, successes and amount by day, province and channel with every subtotal."""
+    return AC.totals_at_all_levels(_batch_facts(spark, data_dir))
+
+
+def active_phones_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct phones per day, week and month, from one stored summary per day."""
+    summaries = AC.daily_phone_summaries(_batch_facts(spark, data_dir))
+    return AC.active_phones(stored_copy(summaries, "phone-summaries"))
+
+
+def recovery_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long it took after each failed recharge until one succeeded in the same province and channel."""
+    messages = read_messages(spark, table_path(data_dir, "notify_messages"))
+    decoded = DC.decode_messages(messages, (*REPORT_FIELDS, "channelCode"))
+    return FL.recovery_after_failure(FX.stream_fact_rows(decoded, _dictionary(spark, data_dir)))
+
+
+def recharge_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of recharges per province that follow each other within five minutes."""
+    return AC.join_bursts(AC.burst_slots(AC.without_redeliveries(_message_facts(spark, data_dir))))

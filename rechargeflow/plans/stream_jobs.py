@@ -26,10 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rechargeflow.functions import columns as C
 from rechargeflow.operators import stream_reports as S
 from rechargeflow.operators.decode import decode_messages
 from rechargeflow.operators.facts import (
     counted_messages,
+    fail_on_faulty_message,
+    is_counted,
+    lookup_province,
     message_rejects,
     stream_fact_rows,
     valid_recharge_messages,
@@ -289,23 +293,20 @@ def hourly_province_failures_stream_job(
 def province_success_snapshot_stream_job(
     spark: SparkSession, cfg: MessageStreamConfig, deliver: Deliver | None = None
 ) -> StreamJob:
-    """After each micro-batch with data, the full running success count per
+    """After each micro-batch with messages, the full running success count per
     province, sorted by name, stored under the batch id in ``ProTop10``.
 
     A replayed batch id replaces its own snapshot. A micro-batch without input
-    stores nothing; it is recognised by the number of messages seen so far,
-    which is kept next to the snapshots. Only messages that
-    the report counts matter for that.
+    stores nothing; it is recognised by the number of messages seen so far, of
+    any service and valid or not, which is kept next to the snapshots.
     """
     decoded = _decoded_stream(spark, cfg)
-    if cfg.on_invalid == "fail":
-        # Only checks: a message counted here need not have a valid fee or time.
-        checked = valid_recharge_messages(decoded, "fail")
-        counted = counted_messages(checked, _dictionary(spark, cfg))
-    else:
-        counted = counted_messages(decoded, _dictionary(spark, cfg))
+    checked = fail_on_faulty_message(decoded) if cfg.on_invalid == "fail" else decoded
+    # Messages that the report leaves out form one more group, only to be counted.
+    code, success = F.when(F.col("counted"), F.col("provinceCode")), F.when(F.col("counted"), C.success_flag())
+    marked = checked.withColumn("counted", is_counted()).select("counted", code.alias("code"), success.alias("success"))
     target, progress = cfg.path("tables", "ProTop10"), cfg.path("tables", "ProTop10_progress")
-    counts = counted.groupBy("province").agg(
+    counts = lookup_province(marked, _dictionary(spark, cfg), "code").groupBy("counted", "province").agg(
         F.sum("success").cast("bigint").alias("successes"), F.count("*").alias("messages")
     )
 
@@ -314,7 +315,7 @@ def province_success_snapshot_stream_job(
         seen = batch.agg(F.coalesce(F.sum("messages"), F.lit(0))).first()[0]
         last = dict(read_scalar_store(spark, progress).collect()) if table_exists(spark, progress) else {}
         if seen != last.get("messages", 0) or batch_id == last.get("batch_id"):
-            _write_snapshot(cfg, batch, batch_id)
+            _write_snapshot(cfg, batch.where("counted"), batch_id)
             now = spark.createDataFrame([("messages", seen), ("batch_id", batch_id)], SCALAR_SCHEMA)
             merge_by_key(now, progress, ["name"])
         batch.unpersist()
