@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 WINDOW = 16
 #: A window is compared with its neighbours in stretches of so many windows, and must stand out in so many of these.
 STRETCH, POPULAR = 64, 16
-#: Texts of fewer bytes have too few windows to choose from; all their windows of ``PART`` bytes are features.
-SHORT, PART = 128, 8
+#: Texts of fewer bytes have too few windows to choose from, so all of them are features. A
+#: longer text's features are some of its windows, and likeness asks how many the smaller set shares.
+SHORT = 128
 FILTER_BITS, HASHES = 2048, 5
 PER_FILTER = 160
 #: Entropy in bits that windows of prose mostly have, and below which a window says nothing.
@@ -89,7 +90,7 @@ def _filters(features: list[bytes]) -> str:
 
 def digests(texts: list[bytes]) -> list[str]:
     """One fingerprint per text, which depends on that text alone; an empty text's is empty."""
-    out = [_filters([t[p : p + PART] for p in range(max(1, len(t) - PART + 1))]) if 0 < len(t) < SHORT else "" for t in texts]
+    out = [_filters([t[p : p + WINDOW] for p in range(max(1, len(t) - WINDOW + 1))]) if 0 < len(t) < SHORT else "" for t in texts]
     long = [n for n, t in enumerate(texts) if len(t) >= SHORT]
     start = 0
     while start < len(long):

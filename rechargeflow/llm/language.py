@@ -83,32 +83,54 @@ class LanguageModel:
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each encoded text (rows) in each language (columns).
 
-        Long texts are parsed in blocks of ``BLOCK`` symbols, side by side.
+        Long texts are parsed in blocks of ``BLOCK`` symbols, side by side, each as
+        if a phrase began there. Blocks are then parsed again from where the one before
+        really ended, until they meet their first parse; from there on both agree.
         """
-        owner = np.repeat(np.arange(len(texts)), [-(-len(t) // BLOCK) for t in texts])
+        parts = np.array([-(-len(t) // BLOCK) for t in texts], np.int64)
+        owner = np.repeat(np.arange(len(texts)), parts)
         if not len(owner):
             return np.zeros((len(texts), len(self.tables)))
         blocks = [t[s : s + BLOCK] for t in texts for s in range(0, len(t), BLOCK)]
         sizes = np.array([len(b) for b in blocks])
         by_size = np.argsort(-sizes, kind="stable")
+        row_of = np.argsort(by_size)
         grid = np.zeros((len(blocks), BLOCK), np.uint8)
         for row, n in enumerate(by_size.tolist()):
             grid[row, : sizes[n]] = blocks[n]
         grid = np.ascontiguousarray(grid.T)
-        open_rows = np.searchsorted(-sizes[by_size], -np.arange(BLOCK), side="left")
+        sizes = sizes[by_size]
+        open_rows = np.searchsorted(-sizes, -np.arange(BLOCK), side="left")
+        follows = owner[by_size] == np.append(-1, owner[:-1])[by_size]
+        before = row_of[np.maximum(by_size - 1, 0)]
         out = np.zeros((len(texts), len(self.tables)))
         for k, table in enumerate(self.tables):
             width, flat = table.shape[1], table.ravel()
+            trail = np.zeros((BLOCK, len(blocks)), np.int32)
             state = np.zeros(len(blocks), np.int64)
-            count = np.zeros(len(blocks), np.int32)
             for step in range(BLOCK):
                 rows = open_rows[step]
                 if not rows:
                     break
                 found = flat[state[:rows] * width + grid[step, :rows]]
-                count[:rows] += found & 1
+                trail[step, :rows] = found
                 state[:rows] = found >> 1
-            out[:, k] = np.bincount(owner[by_size], count, len(texts))
+            begun = np.zeros(len(blocks), np.int64)
+            while True:
+                ends = trail[sizes - 1, np.arange(len(blocks))] >> 1
+                begins = np.where(follows, ends[before], 0)
+                rows = np.flatnonzero(begins != begun)
+                if not len(rows):
+                    break
+                begun, state = begins, begins[rows]
+                for step in range(BLOCK):
+                    found, was = flat[state * width + grid[step, rows]], trail[step, rows]
+                    trail[step, rows] = found
+                    apart = (found >> 1 != was >> 1) & (sizes[rows] > step + 1)
+                    rows, state = rows[apart], (found >> 1)[apart]
+                    if not len(rows):
+                        break
+            out[:, k] = np.bincount(owner[by_size], (trail & 1).sum(axis=0), len(texts))
         return out
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -171,16 +193,23 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from a bounded sample of the rows that ``usable`` allows.
 
-    About ``sample_docs`` whole texts per language, none longer than
-    ``most_chars``, are drawn by a hash of the id and joined up to
-    ``sample_chars`` characters. These bounds hold at any table size.
+    About ``sample_docs`` texts per language are drawn by a hash of the id and joined
+    up to ``sample_chars`` characters; of a text over ``most_chars`` characters a stretch
+    of that length counts, from a place drawn by the hash. These bounds hold at any table
+    size, and every language that has a text is learned. The shares that are broadcast
+    are one row per language, far smaller than what the model holds of each.
     """
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
-    rows = docs.where(usable & F.col(lang_col).isNotNull() & F.length(text_col).between(1, most_chars)).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw")
+    rows = docs.where(usable & F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw"),
+        F.pmod(F.xxhash64(F.lit("stretch"), F.col(id_col)), F.greatest(F.length(text_col) - most_chars + 1, F.lit(1))).alias("start"),
+    )
+    # A language's rarest draw is always in, so that a language with few texts is not missed.
+    sizes = rows.groupBy("lang").agg(
+        F.greatest(F.lit(float(sample_docs)) / F.count("*"), F.min("draw")).alias("share")
     )
-    sizes = rows.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
-    drawn = rows.join(sizes, "lang").where("draw <= share").select("lang", "draw", "text").collect()
+    drawn = rows.join(F.broadcast(sizes), "lang").where("draw <= share")
+    drawn = drawn.select("lang", "draw", F.substring(F.col("text"), F.col("start").cast("int") + 1, F.lit(most_chars)).alias("text")).collect()
     samples: dict[str, str] = {}
     for lang, _, text in sorted(drawn, key=tuple):
         if len(so_far := samples.get(lang, "")) < sample_chars:

@@ -20,7 +20,7 @@ from rechargeflow.config import stored_copy
 from rechargeflow.llm.hash_filter import can_hold, hash_filter
 
 #: Text that is cut into words at once, in bytes, and hashed at once.
-TOGETHER, HASHED = 1 << 22, 1 << 18
+TOGETHER, HASHED = 1 << 21, 1 << 18
 BASE, JOIN, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9
 UNMIX = pow(MIX, -1, 1 << 64)
 WORD, BLANK, BREAK = range(3)
@@ -113,14 +113,17 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _relation(kind: str, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row: occurrences in order, each with its key and its distance from the one before."""
+    """One row: occurrences in order, each with its key and its distance from the one before.
+
+    Only distances of 1 matter, so larger ones are stored as 2.
+    """
     ends = pa.array([0, len(keys)], pa.int32())
-    steps = np.diff(places, prepend=-2).astype(np.int32)
+    steps = np.minimum(np.diff(places, prepend=-2), 2).astype(np.int8)
     lists = [pa.ListArray.from_arrays(ends, x) for x in (_long(keys), pa.array(steps))]
     return pa.RecordBatch.from_arrays([pa.array([kind], pa.string()), *lists], ["kind", "keys", "steps"])
 
 
-_RELATION = "kind string, keys array<long>, steps array<int>"
+_RELATION = "kind string, keys array<long>, steps array<tinyint>"
 
 
 def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:

@@ -98,7 +98,7 @@ def judge_urls(
     here = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     top = F.coalesce(F.last(active, ignorenulls=True).over(here), F.col("_carried"))
     found = swept.join(F.broadcast(carried), "_part").withColumn("top", top).where(~F.col("is_rule"))
-    same_host = F.startswith(F.col("key"), _key(_labels(F.col("top.rule_host")), F.lit("")))
+    same_host = F.expr("substring_index(host, '.', -level)") == F.col("top.rule_host")
     fitting = F.filter("top.stack", lambda r: F.startswith(F.col("path"), r["path"]))
     best = F.when(same_host, F.element_at(F.when(F.size(fitting) > 0, fitting), -1))
     rule = F.concat("top.rule_host", best["path"])

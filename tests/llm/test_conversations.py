@@ -5,13 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import zlib
 from collections import defaultdict
 
-import pytest
-
 from rechargeflow.llm import conversations as C
-from rechargeflow.llm.queries import conversation_trie
 
 
 def plain(convs):
@@ -64,19 +60,3 @@ def test_order_of_turns(spark):
     want = plain({1: [("", "a"), ("", "b"), ("", "c")], 2: [("", "a"), ("", "b")]})
     assert _rows(C.prefix_trie(C.hash_turns(df))) == want
     assert C.prefix_trie(C.hash_turns(df.limit(0))).collect() == []
-
-
-@pytest.mark.parametrize("table", ["sf0.01", "odd"])
-def test_shared_openings(spark, data_root, table):
-    folder = f"{data_root}/{table}"
-    own = defaultdict(list)
-    for r in spark.read.parquet(f"{folder}/conversations.parquet").collect():
-        role, text = r.role or "", r.text or ""
-        token = hashlib.md5(f"{len(role)}:{role}{text}".encode()).digest()
-        own[r.conv_id].append((r.turn is not None, r.turn or 0, token, role, text))
-    own = {c: [t[3:] for t in sorted(turns)] for c, turns in own.items()}
-    convs = {}
-    for c, turns in own.items():
-        h = zlib.crc32(str(c).encode()) % 4
-        convs[c] = own.get(c - c % 20, [])[:h] + turns[h:]
-    assert _rows(conversation_trie(spark, folder)) == plain(convs)

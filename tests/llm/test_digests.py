@@ -34,6 +34,14 @@ def test_likeness_follows_the_shared_part():
         assert digests([text.encode()]) == [a]  # whatever else is in the batch
 
 
+def test_short_and_long_texts_are_comparable():
+    rng = random.Random(4)
+    for _ in range(30):
+        text, other = prose(rng, 60).encode(), prose(rng, 60).encode()
+        below, above, strange = digests([text[:127], text[:127] + b"xyz", other[:140]])
+        assert likeness(below, above) > 0.5 and likeness(below, strange) < 0.3 and likeness(above, strange) < 0.3
+
+
 def test_table_with_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "ab", "x"), (3, "ab", "x"), (4, "a" * 500_000, "x")]
     out = add_digests(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))

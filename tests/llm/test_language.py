@@ -10,18 +10,23 @@ from rechargeflow.llm.language import BLOCK, build_model, fit_languages, identif
 
 def test_phrases_match_plain_parsing():
     rng = np.random.default_rng(2)
-    samples = {k: "".join(rng.choice(list(k + "abcé "), 400)) for k in ("xy", "zw")}
+    # The second sample holds one long stretch, so that blocks of its copy never meet their first parse.
+    stretch = "".join(rng.choice(list("abc"), 900))
+    samples = {"xy": "".join(rng.choice(list("xyabcé "), 400)), "zw": stretch}
     model = build_model(samples)
     coded = {k: bytes(model.encode(v)) for k, v in samples.items()}
-    text = model.encode("".join(rng.choice(list("abcxyzéq 1"), BLOCK - 1)))
-    for column, name in enumerate(model.languages):
+    noise = "".join(rng.choice(list("abcxyzéq 1"), 3 * BLOCK + 7))
+    texts = [model.encode(t) for t in (noise, "b", stretch[3:], noise[:BLOCK] + stretch + stretch[5:], noise[: BLOCK - 1])]
+    counts = model.phrases(texts)
+    for row, column in np.ndindex(counts.shape):
+        text, name = texts[row], model.languages[column]
         at, phrases = 0, 0
         while at < len(text):
             end = at + 1
             while end <= len(text) and bytes(text[at:end]) in coded[name]:
                 end += 1
             at, phrases = max(end - 1, at + 1), phrases + 1
-        assert model.phrases([text])[0, column] == phrases
+        assert counts[row, column] == phrases
 
 
 def test_many_letters_are_told_apart():
@@ -43,6 +48,13 @@ def test_held_out_accuracy(spark, data_root):
     assert right / total > 0.97
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    rows = [(n, "the cat and the dog " * 9, "en") for n in range(20)] + [(99, "der hund und die katze " * 9000, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify(docs, fit_languages(docs, F.lit(True), sample_docs=5)).collect()}
+    assert found == {n: "en" for n in range(20)} | {99: "de"}
+
+
 def test_odd_texts(spark):
     schema = "doc_id long, text string, lang string, score string, id long"
     train = [(n, "the cat and the dog " * 9, "en", "", 0) for n in range(5)] + [(n, "der hund und die katze " * 9, "de", "", 0) for n in range(5, 9)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from rechargeflow.llm.mixing import find_exponent, mix_sources
 
@@ -33,7 +34,7 @@ def test_sources_are_read_to_their_weights(spark):
     out = mix_sources(spark.createDataFrame(rows, SCHEMA), most_repeats=2.5)
     assert out.columns == ["doc_id", "text", "source", "epoch", "block"]
     read = out.collect()
-    words = {r[0]: max(1, len((r[1] or "").split())) for r in rows}
+    words = {r[0]: max(1, -(-len(r[1] or "") // 4)) for r in rows}
     totals = {s: sum(words[r[0]] for r in rows if r[2] == s) for s in ("big", "small", None)}
     got = {s: sum(words[r.doc_id] for r in read if r.source == s) / totals[s] for s in totals}
     assert got["big"] == pytest.approx(1, abs=0.001) and got[None] == pytest.approx(2.5, abs=0.51)
@@ -43,5 +44,14 @@ def test_sources_are_read_to_their_weights(spark):
     assert len({(r.doc_id, r.epoch) for r in read}) == len(read)
 
 
+def test_scripts_without_spaces_weigh_their_text(spark):
+    rows = [(n, "word " * 300, "en", "") for n in range(40)] + [(100 + n, "中文" * 250, "zh", "") for n in range(40)]
+    docs = spark.createDataFrame([(*r, "kept", 1, 2) for r in rows], f"{SCHEMA}, _source string, _bucket int, _last int")
+    read = mix_sources(docs, most_repeats=3).collect()
+    assert len(read) == 80 and {r._source for r in read} == {"kept"}  # equal sources are read once
+    known = mix_sources(docs, most_repeats=3, tokens=F.when(F.col("source") == "zh", 10).otherwise(1)).collect()
+    assert sum(r.source == "en" for r in known) == pytest.approx(120, abs=2)
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), most_repeats=2).count() == 0

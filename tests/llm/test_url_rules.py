@@ -35,7 +35,7 @@ def check(spark, urls, rules=RULES):
 
 def test_verdicts_match_plain_version(spark):
     rng = random.Random(8)
-    labels = ["com", "net", "example", "www", "a", "COM", "net.", "é", ""]
+    labels = ["com", "net", "example", "www", "a", "COM", "net.", "é", "", "com\0x", "net\0"]
     urls = [f"{rng.choice(['http', '', 'x://y'])}://{'.'.join(rng.choices(labels, k=rng.randint(0, 4)))}"
             f"{rng.choice(['', '/', '/en/', '/es/x', '/fr/abc?d', '/fr/a#/', '?/en/', '/x/y', '//'])}" for _ in range(1500)]
     urls += [None, "", "no scheme", "http://example.com", "http://www.example.com/en/1", "http://b.a.net/fr/ab"] * 3
