@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rechargeflow.llm.columns import unused_names
+
 BASE = 0x9E3779B97F4A7C15
 #: Characters hashed together; a longer text is hashed alone.
 TOGETHER = 1 << 17
@@ -241,11 +243,12 @@ def remove_repeated_passages(
         .agg(F.collect_list(F.struct("place", "size")).alias("_earlier"))
     )
     others = [c for c in docs.columns if c not in (text_col, "words_removed")]
+    ranges, key = unused_names(docs, "_earlier", "_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts, removed = [], []
-            for text, earlier in zip(b[text_col], b["_earlier"]):
+            for text, earlier in zip(b[text_col], b[ranges]):
                 text, gone = text.as_py(), 0
                 if text and earlier.is_valid:
                     text, gone = without_words(text, *(earlier.values.field(c).to_numpy() for c in ("place", "size")))
@@ -256,7 +259,9 @@ def remove_repeated_passages(
                 [*others, text_col, "words_removed"],
             )
 
-    joined = docs.select(*others, text_col).join(earlier.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left")
+    joined = docs.select(*others, text_col).join(
+        earlier.select(F.col("id").alias(key), F.col("_earlier").alias(ranges)), F.col(id_col) == F.col(key), "left"
+    )
     schema = docs.select(*others, text_col).schema.add("words_removed", "long")
-    cleaned = joined.drop("_id").mapInArrow(run, schema)
+    cleaned = joined.drop(key).mapInArrow(run, schema)
     return cleaned.select(*(c for c in docs.columns if c != "words_removed"), "words_removed")

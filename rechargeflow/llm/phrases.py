@@ -20,7 +20,7 @@ from rechargeflow.config import stored_copy
 from rechargeflow.llm.hash_filter import can_hold, hash_filter
 
 #: Text that is cut into words at once, in bytes, and hashed at once.
-TOGETHER, HASHED = 1 << 21, 1 << 18
+TOGETHER, HASHED = 1 << 20, 1 << 17
 BASE, JOIN, MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9
 UNMIX = pow(MIX, -1, 1 << 64)
 WORD, BLANK, BREAK = range(3)
@@ -168,7 +168,8 @@ def _count_grown(relation: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([kind] * len(some), pa.string()), _long(some), _long(left[at]), pa.array(n)], ["kind", "key", "left", "n"])
 
-    found = relation.mapInArrow(run, "kind string, key long, left long, n long")
+    # Most pairs are rare, so summing them again before the shuffle would only take memory.
+    found = relation.mapInArrow(run, "kind string, key long, left long, n long").repartition("kind", "key")
     return found.groupBy("kind", "key").agg(F.min("left").alias("left"), F.max("left").alias("_other"), F.sum("n").alias("n"))
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rechargeflow.config import stored_copy
 from rechargeflow.llm.simhash import near_duplicates
 
 #: Lengths of word beginnings that can be patterns; they catch inflected and compound forms.
@@ -48,29 +49,38 @@ class LabelModel:
         return 1 / (1 + np.exp(-np.clip(odds, -35, 35)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, steps: int = 12) -> LabelModel:
+def fit_label_model(
+    votes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, sizes: tuple[int, int], trust: float = 3.0, steps: int = 12
+) -> LabelModel:
     """Estimate accuracies and correlations by expectation maximisation.
 
-    ``start`` is the first guess of each row's probability. Voters that still
-    agree with each other once the class is accounted for share one vote: each
-    weighs as much as one over the number of its repetitions.
+    ``toxic`` and ``clean`` count in how many labelled texts of either kind, ``sizes`` of
+    them, each voter fires. They are where the estimates start, and count ``trust`` times as
+    much as a text that is judged by its votes; without them rare voters would drift
+    into a class of their own. Voters that still nearly always agree once the class is
+    accounted for share one vote: each weighs as much as one over the number of its repetitions.
     """
-    votes, q = votes.astype(np.float64), start.astype(np.float64)
-    model = None
-    for _ in range(steps):
-        yes, no = q.sum() + 2, (1 - q).sum() + 2
-        toxic = np.clip((q @ votes + 0.1) / yes, 1e-4, 0.99)
-        clean = np.clip(((1 - q) @ votes + 0.1) / no, 1e-5, 0.99)
-        rest = votes - q[:, None] * toxic - (1 - q)[:, None] * clean
-        norm = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        related = np.clip((rest.T @ rest) / np.outer(norm, norm), 0, 1)
-        related[related < 0.3] = 0
-        np.fill_diagonal(related, 1)
-        model = LabelModel((yes - 1) / (yes + no - 2), toxic, clean, 1 / related.sum(axis=1))
+    votes = votes.astype(np.float64)
+    known, weight = np.array(sizes, np.float64), np.ones(votes.shape[1])
+    q, prior = np.zeros(len(votes)), (known[0] + 1) / (known.sum() + 2)
+    yes, no, fired, wrong = known[0], known[1], toxic, clean
+    for step in range(steps + 1):
+        fires = np.clip((fired + 0.1) / (yes + 2), 1e-4, 0.99)
+        errs = np.clip((wrong + 0.1) / (no + 2), 3e-4, 0.99)
+        if step:
+            rest = votes - q[:, None] * fires - (1 - q)[:, None] * errs
+            norm = np.sqrt((rest**2).sum(axis=0)) + 1e-9
+            related = (rest.T @ rest) / np.outer(norm, norm) >= 0.95
+            np.fill_diagonal(related, True)
+            weight = 1 / related.sum(axis=1)
+        model = LabelModel(prior, fires, errs, weight)
         new = model.posterior(votes)
-        if np.abs(new - q).max() < 1e-4:
+        if step and np.abs(new - q).max(initial=0) < 1e-4:
             break
         q = new
+        yes, no = q.sum() + trust * known[0], (1 - q).sum() + trust * known[1]
+        fired, wrong = q @ votes + trust * toxic, (1 - q) @ votes + trust * clean
+        prior = (yes + 1) / (yes + no + 2)
     return model
 
 
@@ -117,39 +127,55 @@ def fit_toxicity(
     most_voters: int = 400,
     most_chars: int = 100_000,
 ) -> ToxicityModel:
-    """Learn from labelled documents.
+    """Learn from labelled and unlabelled documents.
 
-    ``usable`` limits the labelled ids that may be learned from. About
-    ``sample_rows`` of them are drawn by a hash of the id, without texts over
-    ``most_chars``; these bounds hold at any table size. Only one text of each
+    ``usable`` limits the ids that may be learned from. About
+    ``sample_rows`` labelled documents and as many of any kind are drawn by a hash of the id,
+    without texts over ``most_chars``; these bounds hold at any table size. Only one text of each
     group of near copies is used, so that a text's own words don't look common.
-    A term becomes a voter when it occurs in at least 3 texts and 0.5 percent of the
-    toxic ones and hardly ever in clean ones; the ``most_voters`` most frequent
-    are kept. Without labelled toxic texts every score is low.
+
+    Labels serve to find voters and to say how they start: a term becomes one when it occurs in at least 3 texts
+    and 0.5 percent of the toxic ones and hardly ever in clean ones; the ``most_voters`` most
+    frequent are kept. What the label model then says of each text follows from the votes
+    alone, and the classifier learns from that. Without labelled toxic texts every score is low.
     """
-    known = labels.where(F.col(label_col).isin(0, 1) & (F.lit(True) if usable is None else usable))
+    allowed = F.lit(True) if usable is None else usable
+    known = labels.where(F.col(label_col).isin(0, 1) & allowed)
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic"))
-    share = sample_rows / max(known.count(), 1)
-    draw = F.pmod(F.xxhash64("id", F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.where(F.length("text") <= most_chars).join(F.broadcast(known.where(draw <= share)), "id")
-    sample = sample.dropDuplicates(["id"])
-    first = near_duplicates(sample, id_col="id").where("id = component_id").select("id")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = pa.array([sorted(terms(t.as_py())) for t in b["text"]], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([b["id"], b["toxic"].cast(pa.int32()), found], ["id", "toxic", "terms"])
+    def share(rows: DataFrame, name: str) -> Column:
+        drawn = F.pmod(F.xxhash64("id", F.lit(name)), F.lit(1 << 30)) / (1 << 30)
+        return drawn <= sample_rows / max(rows.count(), 1)
+
+    texts = docs.where(allowed).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # At most about ``sample_rows`` labels are broadcast.
+    sample = texts.join(F.broadcast(known.where(share(known, "toxicity sample"))), "id", "left")
+    sample = sample.where((F.length("text") <= most_chars) & (F.col("toxic").isNotNull() | share(texts, "unlabelled sample")))
+    sample = stored_copy(sample.dropDuplicates(["id"]), "toxicity-sample")
+    first = near_duplicates(sample, id_col="id").where("id = component_id").select("id")
 
+    rows = stored_copy(sample.join(first, "id").select("id", F.col("toxic").cast("int").alias("toxic"), "text"), "toxicity-texts")
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = sample.join(first, "id").select("id", "toxic", "text")
-    rows = rows.mapInArrow(split, f"id {id_type}, toxic int, terms array<string>")
-    count, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+
+    def found_terms(texts: DataFrame, wanted: set[str] | None = None) -> DataFrame:
+        """(id, toxic, terms) with all terms of each text, or the ``wanted`` ones."""
+        stems = STEMS if wanted is None else tuple({len(t) - 1 for t in wanted if t.endswith("*")})
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                some = [terms(t.as_py(), stems) for t in b["text"]]
+                some = pa.array([sorted(s if wanted is None else s & wanted) for s in some], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([b["id"], b["toxic"], some], ["id", "toxic", "terms"])
+
+        return texts.mapInArrow(split, f"id {id_type}, toxic int, terms array<string>")
+
+    count, n_toxic = rows.agg(F.count("toxic"), F.sum("toxic")).first()
     n_toxic = n_toxic or 0
     n_clean = count - n_toxic
     # At least 20 times as frequent among toxic texts, one clean text in a thousand allowed for.
     voters = (
-        rows.select("toxic", F.explode("terms").alias("term"))
+        found_terms(rows.where("toxic is not null"))
+        .select("toxic", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
         .where((F.col("t") >= max(3, 0.005 * n_toxic)) & (F.col("c") * n_toxic * 20 <= F.col("t") * n_clean))
@@ -160,15 +186,13 @@ def fit_toxicity(
     if not voters:
         return ToxicityModel({}, -3.0)
     names = {v.term: n for n, v in enumerate(voters)}
-    wanted = F.array(*[F.lit(t) for t in names])
-    votes = rows.select("id", "toxic", F.array_intersect("terms", wanted).alias("terms")).orderBy("id").collect()
-    x = np.zeros((len(votes), len(names) + 1), np.float32)
+    votes = found_terms(rows, set(names)).select("id", "terms").orderBy("id").collect()
+    x = np.zeros((len(votes), len(names)), np.float32)
     for n, row in enumerate(votes):
         x[n, [names[t] for t in row.terms]] = 1
-        x[n, -1] = row.toxic  # the given label is one more voter
-    label = x[:, -1]
-    posterior = fit_label_model(x, 0.02 + 0.96 * label).posterior(x)
-    weights = fit_linear(x[:, :-1], posterior)
+    fired, wrong = (np.array([v[c] for v in voters], np.float64) for c in ("t", "c"))
+    posterior = fit_label_model(x, fired, wrong, (n_toxic, n_clean)).posterior(x)
+    weights = fit_linear(x, posterior)
     return ToxicityModel({t: float(weights[n]) for t, n in names.items()}, float(weights[-1]))
 
 

@@ -24,11 +24,29 @@ def test_repeated_voters_count_once():
     good = np.where(truth, rng.random(4000) < 0.7, rng.random(4000) < 0.02)
     noise = np.where(truth, rng.random(4000) < 0.3, rng.random(4000) < 0.2)
     votes = np.column_stack([good, noise, noise, noise, noise]).astype(float)
-    model = fit_label_model(votes, np.where(truth, 0.9, 0.1))
+    known = truth[:1000]
+    model = fit_label_model(votes, votes[:1000][known].sum(axis=0), votes[:1000][~known].sum(axis=0), (known.sum(), (~known).sum()))
     assert model.weight[0] > 0.9 and abs(model.weight[1] - 0.25) < 0.1
     assert model.toxic[0] > 5 * model.clean[0]
 
 
+def test_label_model_against_plain_version():
+    """Independent voters whose rates were guessed wrongly from few labels; posteriors are worked out row by row."""
+    rng = np.random.default_rng(2)
+    truth = rng.random(20_000) < 0.1
+    rates = [(0.7, 0.01), (0.5, 0.02), (0.6, 0.005), (0.3, 0.01), (0.4, 0.01)]
+    votes = np.column_stack([np.where(truth, rng.random(20_000) < a, rng.random(20_000) < b) for a, b in rates]).astype(float)
+    guessed = np.full(5, 20.0)
+    model = fit_label_model(votes, guessed, guessed / 20, (40, 100), trust=1, steps=60)
+    assert np.allclose(model.toxic, [a for a, _ in rates], atol=0.06) and np.allclose(model.clean, [b for _, b in rates], atol=0.01)
+    assert abs(model.prior - 0.1) < 0.02 and (model.weight == 1).all()
+    for row, got in zip(votes[:300], model.posterior(votes[:300])):
+        odds = model.prior / (1 - model.prior)
+        for vote, yes, no in zip(row, model.toxic, model.clean):
+            odds *= (yes if vote else 1 - yes) / (no if vote else 1 - no)
+        assert abs(got - odds / (1 + odds)) < 1e-9
+
+
 def test_odd_texts_and_no_labels(spark):
     docs = spark.createDataFrame(
         [(1, None, "a"), (2, "", "b"), (3, "word " * 200_000, "c"), (3, "word", "d"), (None, "word", "e")], "doc_id long, text string, score string")
