@@ -26,6 +26,7 @@ from rechargeflow.operators import reports as R
 from rechargeflow.operators import stream_reports as S
 from rechargeflow.operators import decode as DC
 from rechargeflow.plans import batch_jobs as BJ
+from rechargeflow.plans import live_jobs as LJ
 from rechargeflow.plans import stream_jobs as SJ
 from rechargeflow.schema import REPORT_FIELDS
 from rechargeflow.sources.dictionary import dictionary_tokens, load_dictionary, read_province_lines
@@ -616,3 +617,25 @@ def recovery_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of recharges per province that follow each other within five minutes."""
     return AC.join_bursts(AC.burst_slots(AC.without_redeliveries(_message_facts(spark, data_dir))))
+
+
+def province_outage_alerts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of provinces that fail three times in a row, and of their recovery."""
+    job = LJ.outage_alerts_job(spark, message_stream_config(spark, data_dir, "outage_alerts"))
+    _finish(job)
+    return LJ.read_alerts(spark, job)
+
+
+def final_hourly_report_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed hour's figures, published once, with the number of messages that came too late."""
+    cfg = message_stream_config(spark, data_dir, "final_hourly_report")
+    _finish(LJ.final_hourly_report_job(spark, cfg))
+    return LJ.read_final_hours(spark, cfg)
+
+
+def history_and_live_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly province report over logs and messages, each recharge counted once."""
+    cfg = message_stream_config(spark, data_dir, "history_and_live")
+    job = LJ.history_and_live_job(spark, cfg, table_path(data_dir, "recharge_log"))
+    _finish(job)
+    return LJ.read_province_hours(spark, job)
