@@ -136,11 +136,11 @@ def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
             yield kind, joined_keys(keys[at], keys[at + 1]), keys[at], np.cumsum(steps, dtype=np.int64)[at]
 
 
-def _frequent(counts: DataFrame, check: str, min_count: int) -> tuple[DataFrame, np.ndarray | None, bool]:
-    """Stored groups that are frequent enough, a filter of their keys, and whether two groups share a key."""
+def _frequent(counts: DataFrame, min_count: int) -> tuple[DataFrame, np.ndarray | None]:
+    """Stored groups that are frequent enough, and a filter of their keys."""
     found = stored_copy(counts.where(F.col("n") >= min_count), "frequent-phrases")
-    number, clash = found.agg(F.count("*"), F.max(F.col(check) != F.col("_other"))).first()
-    return found.drop("_other"), hash_filter(found, "key", number) if number else None, bool(clash)
+    number = found.count()
+    return found, hash_filter(found, "key", number) if number else None
 
 
 def _text_groups(texts: DataFrame, seed: int) -> DataFrame:
@@ -160,17 +160,36 @@ def _text_groups(texts: DataFrame, seed: int) -> DataFrame:
 
 
 def _count_grown(relation: DataFrame) -> DataFrame:
-    """(kind, key, left, n) of the phrases that are one word longer."""
+    """(kind, key, n) of the phrases that are one word longer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, keys, _, _ in _grown(batches):
+            some, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(some), pa.string()), _long(some), pa.array(n)], ["kind", "key", "n"])
+
+    # Most pairs are rare, so summing them again before the shuffle would only take memory.
+    found = relation.mapInArrow(run, "kind string, key long, n long").repartition("kind", "key")
+    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+
+def _with_parts(found: DataFrame, relation: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Add the key of all words but the last to frequent groups: ``left``, and ``_other`` if it differs somewhere."""
+    shared = found.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind, keys, left, _ in _grown(batches):
-            some, at, n = np.unique(keys, return_index=True, return_counts=True)
+            kept = can_hold(shared.value, keys)
+            some, at = np.unique(keys[kept], return_index=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(some), pa.string()), _long(some), _long(left[at]), pa.array(n)], ["kind", "key", "left", "n"])
+                [pa.array([kind] * len(some), pa.string()), _long(some), _long(left[kept][at])], ["kind", "key", "left"])
+
+    parts = relation.mapInArrow(run, "kind string, key long, left long").groupBy("kind", "key")
+    return found.join(parts.agg(F.min("left").alias("left"), F.max("left").alias("_other")), ["kind", "key"])
 
-    # Most pairs are rare, so summing them again before the shuffle would only take memory.
-    found = relation.mapInArrow(run, "kind string, key long, left long, n long").repartition("kind", "key")
-    return found.groupBy("kind", "key").agg(F.min("left").alias("left"), F.max("left").alias("_other"), F.sum("n").alias("n"))
+
+def _clash(found: DataFrame, one: str) -> bool:
+    """Whether two different groups have the same key."""
+    return not found.where(F.col(one) != F.col("_other")).isEmpty()
 
 
 def _with_text(found: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -200,7 +219,8 @@ def phrase_counts(
     texts = docs.select(kind.alias("kind"), F.col(text_col).cast("binary").alias("text"))
     words = stored_copy(_text_groups(texts, seed), "word-counts")
     totals = words.groupBy("kind").agg(F.sum("n").alias("total"))
-    found, bits, clash = _frequent(words, "phrase", min_count)
+    found, bits = _frequent(words, min_count)
+    clash = _clash(found, "phrase")
     lengths = [found.select("kind", "key", "phrase", "n", F.lit(1).alias("words"))]
     relation = None
     for size in range(2, most_words + 1):
@@ -221,7 +241,11 @@ def phrase_counts(
 
         relation = texts.mapInArrow(first_places, _RELATION) if relation is None else relation.mapInArrow(next_places, _RELATION)
         relation = stored_copy(relation, "phrase-places")
-        found, bits, clash = _frequent(_count_grown(relation), "left", min_count)
+        found, bits = _frequent(_count_grown(relation), min_count)
+        if bits is None:
+            break
+        found = stored_copy(_with_parts(found, relation, bits), "phrase-parts")
+        clash = _clash(found, "left")
         written = stored_copy(_with_text(found, lengths[-1]), "phrases")
         lengths.append(written.withColumn("words", F.lit(size)))
     if clash:
