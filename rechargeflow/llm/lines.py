@@ -2,7 +2,8 @@
 
 A passage is a number of words in a row. Each run of that many words is a
 window, and a word goes if a window around it stands in an earlier document.
-Windows are named by hashes. Most text stands in one document only, so a first
+Windows are named by 96 bits of two hashes, so that different ones don't meet
+even among 10^13 of them. Most text stands in one document only, so a first
 reading finds short phrases that occur again, and a second one compares only
 windows around such phrases. In scripts without spaces between words, each
 character counts as a word.
@@ -88,8 +89,8 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
 
 
-def windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every window of ``size`` words: its hash, its phrase, its text's number and its first word's place there.
+def windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``size`` words: two hashes, its phrase, its text's number and its first word's place there.
 
     The phrase is the one with the smallest hash among those in the window,
     so equal windows have equal phrases.
@@ -100,12 +101,15 @@ def windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     starts, blank = word_starts(points, begins)
     count = len(starts) - size + 1
     if count < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int64)
+        return none.view(np.uint64), none.astype(np.int32), none.view(np.uint64), none, none
     up, down = _powers(max(TOGETHER * 2, 1 << len(points).bit_length()))
     letters = points.astype(np.uint64)
     letters[blank] = 0
     letters *= up[: len(points)]
     words = _mixed(np.add.reduceat(letters, starts) * down[starts])
+    others = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(words + np.uint64(BASE)) * up[: len(words)])])
+    checks = (_mixed((others[size:] - others[:-size]) * down[:count]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[: len(words)])])
     keys = _mixed((sums[size:] - sums[:-size]) * down[:count])
     short = max(size * 2 // 5, 1)
@@ -119,7 +123,7 @@ def windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     owner = np.repeat(np.arange(len(texts)), np.diff(first_word, append=len(starts)))
     whole = np.flatnonzero(owner[:count] == owner[size - 1 :])
     owner = owner[whole]
-    return keys[whole], least[whole], owner, whole - first_word[owner]
+    return keys[whole], checks[whole], least[whole], owner, whole - first_word[owner]
 
 
 def stretches(phrases: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -149,7 +153,7 @@ def _repeated_phrases(docs: DataFrame, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for _, texts in _together(b["text"]):
-                keys, phrases, owner, _ = windows(texts, size)
+                keys, _, phrases, owner, _ = windows(texts, size)
                 at = stretches(phrases, owner)
                 if len(at):
                     stretch = np.add.reduceat(keys, at) + keys[at] * np.uint64(2)
@@ -170,7 +174,7 @@ def _has_bit(bits: np.ndarray, bit: np.ndarray) -> np.ndarray:
 
 
 def _candidates(docs: DataFrame, size: int) -> DataFrame:
-    """(id, key, place, size): ``size`` words from ``place`` on that may stand elsewhere too.
+    """(id, key, check, place, size): ``size`` words from ``place`` on that may stand elsewhere too.
 
     Where a phrase always stands in the same stretch of text, the first
     window is named for the whole stretch.
@@ -180,7 +184,7 @@ def _candidates(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for first, texts in _together(b["text"]):
-                keys, phrases, owner, place = windows(texts, size)
+                keys, checks, phrases, owner, place = windows(texts, size)
                 at = stretches(phrases, owner)
                 lengths = np.diff(at, append=len(keys))
                 slot = phrases[at].view(np.int64) % (PHRASE_BITS // 2) * 2
@@ -193,13 +197,14 @@ def _candidates(docs: DataFrame, size: int) -> DataFrame:
                     [
                         b["id"].take(pa.array(owner[rows] + first)),
                         pa.array(keys[rows].view(np.int64)),
+                        pa.array(checks[rows]),
                         pa.array(place[rows].astype(np.int32)),
                         pa.array(sizes),
                     ],
-                    ["id", "key", "place", "size"],
+                    ["id", "key", "check", "place", "size"],
                 )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, place int, size int")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long, check int, place int, size int")
 
 
 def without_words(text: str, places: np.ndarray, sizes: np.ndarray) -> tuple[str, int]:
@@ -235,9 +240,9 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     # Hashing the windows again for the join takes less than storing them.
     found = _candidates(texts, min_words)
-    first = found.groupBy("key").agg(F.min("id").alias("document"))
+    first = found.groupBy("key", "check").agg(F.min("id").alias("document"))
     earlier = (
-        found.join(first, "key")
+        found.join(first, ["key", "check"])
         .where("id > document")
         .groupBy("id")
         .agg(F.collect_list(F.struct("place", "size")).alias("_earlier"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from rechargeflow.llm import lines
 from rechargeflow.llm.lines import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, key string, words_removed string"
@@ -104,3 +107,13 @@ def test_every_window_against_plain_search(spark):
         seen.update(runs)
     assert sum(n > 0 for _, _, n in want) > 50
     assert sorted((i, t.split(), n) for i, t, n in clean(spark, list(enumerate(texts)))) == want
+
+
+def test_both_hashes_name_a_window():
+    words = sentence(random.Random(9), 90).replace(".", "").split()
+    texts = [" ".join(words), " ".join(words[20:70]), "short", ""]
+    keys, checks, _, owner, place = lines.windows(texts, 30)
+    assert owner.tolist() == [0] * 61 + [1] * 21 and place.tolist() == [*range(61), *range(21)]
+    assert len(np.unique(keys[:61])) == len(np.unique(checks[:61])) == 61
+    assert (keys[20:41] == keys[61:]).all() and (checks[20:41] == checks[61:]).all()
+    assert [len(part) for part in lines.windows(["short", ""], 30)] == [0] * 5
