@@ -2,8 +2,8 @@
 
 ``outage_alerts_job`` keeps the state of every province in Spark's state store. The
 other jobs need rows again after the micro-batch that brought them: they keep narrow
-rows by hour in tables of their own, each micro-batch under its id, so a repeated
-micro-batch replaces what it wrote, and only the hours it touches are read again.
+rows by day in tables of their own, each micro-batch under its id, so a repeated
+micro-batch replaces what it wrote, and only the days it touches are read again.
 """
 
 from __future__ import annotations
@@ -100,20 +100,26 @@ def read_alerts(spark: SparkSession, job: StreamJob) -> DataFrame:
     return read_batches(spark, job.target, _typed(ALERT_SCHEMA))
 
 
-# ------------------------------------------------------ rows stored by hour
+# ------------------------------------------------------- rows stored by day
 
 
 def _write_hours(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store rows by ``hour`` under the micro-batch's id."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["hour", "batch_id"])
+    """Store rows by day under the micro-batch's id, in order of ``hour``.
+
+    A folder per day keeps files few where a history has many hours. As rows are in order,
+    the statistics in the files tell readers which parts can hold an hour.
+    """
+    dated = rows.withColumns({"day": F.substring("hour", 1, 8), "batch_id": F.lit(batch_id).cast("long")})
+    replace_partitions(dated.sortWithinPartitions("day", "batch_id", "hour"), path, ["day", "batch_id"])
 
 
 def _read_hours(spark: SparkSession, path: str, schema: str, hours: list[str]) -> DataFrame:
-    """Stored rows of some hours; the other folders are not read."""
-    whole = _typed(f"{schema}, hour string, batch_id long")
+    """Stored rows of some hours; the folders of other days are not read."""
+    whole = _typed(f"{schema}, hour string, day string, batch_id long")
     if not hours or not table_exists(spark, path):
-        return spark.createDataFrame([], whole)
-    return spark.read.schema(whole).parquet(path).where(F.col("hour").isin(hours))
+        return spark.createDataFrame([], whole).drop("day")
+    days = sorted({hour[:8] for hour in hours})
+    return spark.read.schema(whole).parquet(path).where(F.col("day").isin(days) & F.col("hour").isin(hours)).drop("day")
 
 
 # ------------------------------------------------------- final hourly report
