@@ -565,3 +565,215 @@ PROVINCE_SUCCESS_SNAPSHOT_STREAM_JOB_SQL = _with(
 SELECT CAST(0 AS BIGINT) AS batch_id, province, CAST(sum(success) AS INTEGER) AS successes
 FROM counted GROUP BY province""",
 )
+
+# ------------------------------------------- incidents, bursts and subtotals
+
+CHANNEL_DAILY_OVERVIEW_SQL = _with(
+    LOG_FACTS_CTE,
+    """
+SELECT day, channelCode, count(*) AS orders, sum(success)::BIGINT AS successes, CAST(sum(paid) AS DOUBLE) AS amount
+FROM facts GROUP BY day, channelCode""",
+)
+
+TOTALS_AT_ALL_LEVELS_SQL = _with(
+    LOG_FACTS_CTE,
+    """
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END,
+                                 CASE WHEN grouping(province) = 0 THEN 'province' END,
+                                 CASE WHEN grouping(channelCode) = 0 THEN 'channelCode' END), ''), 'all') AS level,
+       day, province, channelCode, count(*) AS orders, sum(success)::BIGINT AS successes, CAST(sum(paid) AS DOUBLE) AS amount
+FROM facts GROUP BY CUBE (day, province, channelCode) HAVING count(*) > 0""",
+)
+
+FAILURE_PATTERNS_SQL = _with(
+    LOG_FACTS_CTE,
+    """,
+whole AS (SELECT count(*) AS orders, sum(failure) AS failures FROM facts),
+patterns AS (
+    SELECT concat_ws(',', CASE WHEN grouping(province) = 0 THEN 'province' END,
+                     CASE WHEN grouping(channelCode) = 0 THEN 'channelCode' END,
+                     CASE WHEN grouping(serviceName) = 0 THEN 'serviceName' END,
+                     CASE WHEN grouping(fee) = 0 THEN 'fee' END,
+                     CASE WHEN grouping(hour_of_day) = 0 THEN 'hour_of_day' END) AS fields,
+           province, channelCode, serviceName, fee, hour_of_day, count(*) AS orders, sum(failure)::BIGINT AS failures
+    FROM (SELECT *, substr(requestId, 9, 2) AS hour_of_day FROM facts)
+    GROUP BY CUBE (province, channelCode, serviceName, fee, hour_of_day)
+)
+SELECT p.*, p.failures / p.orders::DOUBLE AS failure_rate
+FROM patterns p, whole w
+WHERE p.fields <> '' AND p.failures > 0 AND 100 * p.failures >= w.failures
+  AND 2 * p.failures * w.orders >= 3 * w.failures * p.orders""",
+)
+
+# Excess is counted in parts of 1 / (2 * orders of the province), so that it stays a whole number. A sum that
+# never falls below 0 is the plain running sum less its lowest value so far.
+FAILURE_RATE_SHIFTS_SQL = _with(
+    LOG_FACTS_CTE,
+    """,
+hours AS (
+    SELECT province, hour, count(*) AS n, sum(failure) AS f FROM facts WHERE province IS NOT NULL GROUP BY province, hour
+),
+steps AS (
+    SELECT *, sum(n) OVER (PARTITION BY province) AS all_n, sum(f) OVER (PARTITION BY province) AS all_f FROM hours
+),
+sums AS (
+    SELECT *, sum(2 * all_n * f - 3 * all_f * n) OVER (PARTITION BY province ORDER BY hour) AS total FROM steps
+),
+excesses AS (
+    SELECT *, total - least(0, min(total) OVER (PARTITION BY province ORDER BY hour)) AS excess FROM sums
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN excess = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY province ORDER BY hour) AS run FROM excesses
+),
+peaks AS (
+    SELECT province, run, min(hour) AS started, max(excess) AS top, any_value(all_n) AS all_n
+    FROM numbered WHERE excess > 0 GROUP BY province, run HAVING max(excess) >= 20 * any_value(all_n)
+),
+placed AS (
+    SELECT p.*, (SELECT min(hour) FROM numbered x WHERE x.province = p.province AND x.run = p.run AND x.excess = p.top) AS peak
+    FROM peaks p
+)
+SELECT p.province, p.started, p.peak, p.top / (2 * p.all_n)::DOUBLE AS excess, sum(h.n)::BIGINT AS orders,
+       sum(h.f)::BIGINT AS failures, sum(h.f) / sum(h.n)::DOUBLE AS failure_rate
+FROM placed p JOIN hours h ON h.province = p.province AND h.hour BETWEEN p.started AND p.peak
+GROUP BY ALL""",
+)
+
+DAILY_FIGURES_AS_KNOWN_SQL = _with(
+    MESSAGE_FACTS_CTE,
+    """,
+arrived AS (
+    SELECT day, strftime(broker_ts, '%Y%m%d') AS arrival_day, count(*) AS new_orders, sum(paid) AS new_amount
+    FROM mfacts GROUP BY ALL
+)
+SELECT day, arrival_day, new_orders, CAST(new_amount AS DOUBLE) AS new_amount,
+       (sum(new_orders) OVER so_far)::BIGINT AS known_orders, CAST(sum(new_amount) OVER so_far AS DOUBLE) AS known_amount,
+       sum(new_orders) OVER so_far / (sum(new_orders) OVER (PARTITION BY day))::DOUBLE AS final_share
+FROM arrived WINDOW so_far AS (PARTITION BY day ORDER BY arrival_day)""",
+)
+
+PROVINCE_OUTAGES_SQL = _with(
+    MESSAGE_FACTS_CTE,
+    """,
+once AS (
+    SELECT * FROM mfacts WHERE start_ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY value ORDER BY msg_id) = 1
+),
+runs AS (
+    SELECT *, sum(success) OVER (PARTITION BY province ORDER BY start_ts, msg_id ROWS UNBOUNDED PRECEDING) AS run FROM once
+)
+SELECT arg_min(msg_id, (start_ts, msg_id)) AS first_msg_id, province, min(start_ts) AS started_at, max(start_ts) AS ended_at,
+       count(*) AS failures, CAST(sum(fee) AS DOUBLE) AS lost_amount
+FROM runs WHERE failure = 1 GROUP BY province, run HAVING count(*) >= 3""",
+)
+
+RECHARGE_BURSTS_SQL = _with(
+    MESSAGE_FACTS_CTE,
+    """,
+once AS (
+    SELECT * FROM mfacts WHERE start_ts IS NOT NULL QUALIFY row_number() OVER (PARTITION BY value ORDER BY msg_id) = 1
+),
+gaps AS (
+    SELECT *, CASE WHEN start_ts - lag(start_ts) OVER in_order <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS new
+    FROM once WINDOW in_order AS (PARTITION BY province ORDER BY start_ts, msg_id)
+),
+bursts AS (
+    SELECT *, sum(new) OVER (PARTITION BY province ORDER BY start_ts, msg_id ROWS UNBOUNDED PRECEDING) AS burst FROM gaps
+)
+SELECT province, min(start_ts) AS started_at, max(start_ts) AS ended_at, count(*) AS orders,
+       sum(success)::BIGINT AS successes, CAST(sum(paid) AS DOUBLE) AS amount
+FROM bursts GROUP BY province, burst HAVING count(*) >= 2""",
+)
+
+_MORE_FIELDS_CTE = MESSAGE_FACTS_CTE + f""",
+more_fields AS (SELECT msg_id, {_field("orderId")}, {_field("channelCode")} FROM msg_obj)"""
+
+RECOVERY_AFTER_FAILURE_SQL = _with(
+    _MORE_FIELDS_CTE,
+    """,
+placed AS (
+    SELECT f.*, channelCode, coalesce('=' || province, '') AS p, coalesce('=' || channelCode, '') AS c
+    FROM mfacts f JOIN more_fields USING (msg_id) WHERE start_ts IS NOT NULL
+)
+SELECT f.msg_id, f.province, f.channelCode, f.start_ts AS failed_at, s.start_ts AS recovered_at,
+       epoch_ms(s.start_ts) - epoch_ms(f.start_ts) AS wait_ms
+FROM (SELECT * FROM placed WHERE success = 0) f
+ASOF LEFT JOIN (SELECT DISTINCT p, c, start_ts FROM placed WHERE success = 1) s
+ON f.p = s.p AND f.c = s.c AND f.start_ts < s.start_ts""",
+)
+
+PROVINCE_OUTAGE_ALERTS_STREAM_JOB_SQL = _with(
+    MESSAGE_FACTS_CTE,
+    """,
+once AS (
+    SELECT * FROM mfacts WHERE epoch_us(start_ts) >= epoch_us(broker_ts) - 3600000000
+    QUALIFY row_number() OVER (PARTITION BY value ORDER BY broker_ts, msg_id) = 1
+),
+runs AS (
+    SELECT *, sum(success) OVER in_order - success AS run
+    FROM once WINDOW in_order AS (PARTITION BY province ORDER BY broker_ts, msg_id ROWS UNBOUNDED PRECEDING)
+),
+counted AS (
+    SELECT *, sum(failure) OVER (PARTITION BY province, run ORDER BY broker_ts, msg_id ROWS UNBOUNDED PRECEDING) AS failed
+    FROM runs
+)
+SELECT msg_id, province, CASE WHEN success = 1 THEN 'recovery' ELSE 'outage' END AS kind, broker_ts AS alerted_at,
+       failed::BIGINT AS failures
+FROM counted WHERE (success = 1 AND failed >= 3) OR (failure = 1 AND failed = 3)""",
+)
+
+FINAL_HOURLY_REPORT_STREAM_JOB_SQL = _with(
+    MESSAGE_FACTS_CTE,
+    """,
+closing AS (
+    SELECT *, epoch_us(date_trunc('hour', start_ts)) + 25 * 3600000000 AS closes FROM mfacts WHERE start_ts IS NOT NULL
+),
+marked AS (
+    SELECT *, epoch_us(broker_ts) >= closes AS late,
+           row_number() OVER (PARTITION BY value, epoch_us(broker_ts) >= closes ORDER BY msg_id) = 1 AS first
+    FROM closing WHERE closes <= (SELECT max(epoch_us(broker_ts)) FROM notify_messages)
+)
+SELECT hour, count(*) FILTER (NOT late AND first) AS orders,
+       coalesce(sum(success) FILTER (NOT late AND first), 0)::BIGINT AS successes,
+       CAST(coalesce(sum(paid) FILTER (NOT late AND first), 0) AS DOUBLE) AS amount, count(*) FILTER (late) AS late_messages
+FROM marked GROUP BY hour""",
+)
+
+HISTORY_AND_LIVE_REPORT_JOB_SQL = (
+    "SELECT province, hour, count(*) AS orders, sum(success)::BIGINT AS successes, CAST(sum(paid) AS DOUBLE) AS amount FROM ("
+    + _with(
+        LOG_FACTS_CTE,
+        """
+SELECT orderId, requestId, receiveNotifyTime, chargefee, bussinessRst, provinceCode, province, hour, success, paid
+FROM facts WHERE lower(serviceName) = 'rechargenotifyreq'""",
+    )
+    + "\nUNION\n("
+    + _with(
+        _MORE_FIELDS_CTE,
+        """
+SELECT orderId, requestId, receiveNotifyTime, chargefee, bussinessRst, provinceCode, province, hour, success, paid
+FROM mfacts JOIN more_fields USING (msg_id)""",
+    )
+    + ")) GROUP BY province, hour"
+)
+
+# Every service counts, unlike in the message reports.
+JSON_RECORDS_CTE = DICTIONARY_CTE + "," + DECODED_CTE + f""",
+records AS (
+    SELECT m.*, coalesce(d.name, m.provinceCode) AS province, CASE WHEN bussinessRst = '0000' THEN 1 ELSE 0 END AS success,
+           CASE WHEN bussinessRst = '0000' THEN CAST(trim(chargefee) AS DECIMAL(18,2)) ELSE 0 END AS paid
+    FROM decoded m LEFT JOIN dict d ON m.provinceCode = d.code
+    WHERE is_json AND length(requestId) >= 12 AND regexp_full_match(trim(chargefee), '{_FEE_RE}') AND bussinessRst IS NOT NULL
+)"""
+
+JSON_LOG_REPORT_RUN_SQL = _with(
+    JSON_RECORDS_CTE,
+    """
+SELECT 'LxFairPro' AS target, province AS label, count(*) AS orders, (count(*) - sum(success)) / count(*)::DOUBLE AS value
+FROM records GROUP BY province
+UNION ALL
+SELECT 'hourCountAndMoney', coalesce(province, 'null') || '-' || substr(requestId, 1, 10) AS l, count(*), CAST(sum(paid) AS DOUBLE)
+FROM records GROUP BY l
+UNION ALL
+SELECT 'minuteCountAndMoney', coalesce(province, 'null') || '-' || substr(requestId, 1, 12) AS l, count(*), CAST(sum(paid) AS DOUBLE)
+FROM records GROUP BY l""",
+)
