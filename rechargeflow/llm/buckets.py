@@ -32,7 +32,8 @@ def block_pairs(rows: DataFrame, spread_by: str, block_rows: int = BLOCK_ROWS) -
     blocks = sizes.select("bucket", F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks"))
     own = F.pmod(F.xxhash64(spread_by), F.col("_blocks")).cast("int")
     return (
-        rows.join(blocks, "bucket")
+        # Spark judges exploded rows by the small files they come from and would broadcast them all.
+        rows.join(blocks.hint("merge"), "bucket")
         .withColumn("own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("low", F.least("own", "_other"))

@@ -6,7 +6,9 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
+from rechargeflow.llm.buckets import block_pairs
 from rechargeflow.llm.simhash import BITS, covering_masks, fingerprint, near_duplicates
 
 
@@ -69,6 +71,16 @@ def test_large_bucket_is_split(spark, monkeypatch):
     assert {r[0]: (r[1] % (1 << BITS), r[2]) for r in near_duplicates(df).collect()} == brute_force(rows)
 
 
+def test_buckets_of_a_small_file_are_not_broadcast(spark, scratch):
+    spark.range(100).select(F.col("id").alias("fingerprint")).write.parquet(f"{scratch}/prints")
+    prints = spark.read.parquet(f"{scratch}/prints")
+    rows = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(30))).alias("bucket"))
+    pairs = block_pairs(rows, "fingerprint")
+    assert pairs.count() == 3100
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e"), (None, "z z y"), (2, "q r s t u")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
