@@ -29,8 +29,11 @@ PIECES = (
 )
 #: A run of white space and what follows it. No piece reaches over such a cut.
 CHUNKS = rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
-REMEMBERED = 400_000
+#: Neighbours, and chunks or prefixes, that an encoder remembers.
+REMEMBERED, REMEMBERED_CHUNKS = 400_000, 150_000
 SHORT = 64
+#: Texts that are encoded at once, so that ids of a whole batch never lie in memory twice.
+TOGETHER = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -118,11 +121,12 @@ class PrefixEncoding:
 
 
 class Encoder(dict):
-    """Texts to packed token ids; remembers the chunks and prefixes it has seen, up to a bound."""
+    """Texts to packed token ids; remembers chunks and prefixes it has seen lately, up to a bound."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.vocabulary = Vocabulary(ranks)
+        self._older: dict[str, bytes] = {}
         self._last: dict[bytes, int] = {}
         self._pieces = regex.compile(PIECES).findall
         self._chunks = re.compile(CHUNKS).findall
@@ -152,11 +156,16 @@ class Encoder(dict):
         return out[::-1]
 
     def __missing__(self, chunk: str) -> bytes:
-        packed = array("I", [i for piece in self._pieces(chunk) for i in self._piece(piece.encode())]).tobytes()
+        packed = self._older.get(chunk)
+        if packed is None:
+            if len(self._last) >= REMEMBERED_CHUNKS:
+                self._last.clear()
+            packed = array("I", [i for piece in self._pieces(chunk) for i in self._piece(piece.encode())]).tobytes()
         if len(chunk) <= SHORT:  # longer ones seldom come again
-            if max(len(self), len(self._last)) >= REMEMBERED:
+            if len(self) >= REMEMBERED_CHUNKS:
+                # What is in use returns from here; the rest goes the next time.
+                self._older = dict(self)
                 self.clear()
-                self._last.clear()
             self[chunk] = packed
         return packed
 
@@ -187,9 +196,11 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for b in batches:
-            ids = pa.array([encoder.encode(t.as_py()) for t in b[text_col]], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(b[c] for c in others), ids], [*others, ids_col])
+        for whole in batches:
+            for first in range(0, whole.num_rows, TOGETHER):
+                b = whole.slice(first, TOGETHER)
+                ids = pa.array([encoder.encode(t.as_py()) for t in b[text_col]], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(b[c] for c in others), ids], [*others, ids_col])
 
     others = [c for c in df.columns if c not in (text_col, ids_col)]
     schema = df.select(*others).schema.add(ids_col, "binary")

@@ -50,6 +50,18 @@ def test_stored_texts_match_library(spark, data_root, ranks, library):
         assert unpack(encoder.encode(t)) == library.encode_ordinary(t or "")
 
 
+def test_memory_is_bounded_while_words_in_use_stay(ranks, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 50)
+    encoder = bpe.Encoder(ranks)
+    encoded = []
+    monkeypatch.setattr(encoder, "_pieces", lambda chunk, find=encoder._pieces: encoded.append(chunk) or find(chunk))
+    for i in range(1000):
+        text = f"often {i * 7919:x}"  # made-up words, each seen once
+        assert unpack(encoder.encode(text)) == library.encode_ordinary(text)
+        assert len(encoder) <= 50 and len(encoder._older) <= 50 and len(encoder._last) < 100
+    assert encoded.count("often") == 1
+
+
 def test_every_token_is_its_own_encoding(ranks):
     vocabulary, rng = bpe.Vocabulary(ranks), random.Random(1)
     for token in rng.sample(list(ranks), 3000):
