@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from rechargeflow.operators import facts as FX
@@ -71,6 +73,22 @@ def test_stream_jobs_equal_batch(spark, scratch):
     assert rejects.count() == 0
 
 
+def test_running_totals_stay_in_few_partitions(spark, scratch):
+    cfg = _config(spark, scratch, BATCHES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        job = SJ.hourly_success_amount_stream_job(spark, cfg)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+        job.await_completion()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in Path(job.checkpoint, "state", "0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == cfg.state_partitions == 6
+    facts, _ = _batch_facts(spark, scratch)
+    assert _sorted(SJ.read_succ_money(spark, job)) == _sorted(S.hourly_success_amount(facts))
+
+
 def test_micro_batch_counts_follow_files(spark, scratch):
     cfg = _config(spark, scratch, BATCHES)
     job = SJ.microbatch_order_count_stream_job(spark, cfg)
