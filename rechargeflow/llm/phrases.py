@@ -124,6 +124,9 @@ def _relation(kind: str, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch
 
 
 _RELATION = "kind string, keys array<long>, steps array<tinyint>"
+#: One row has the places of a megabyte of text. The Parquet writer looks at sizes only every
+#: 100 rows unless told otherwise, and readers hold a whole page and row group in memory.
+_LONG_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(8 << 20)}
 
 
 def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
@@ -172,16 +175,35 @@ def _count_grown(relation: DataFrame) -> DataFrame:
     return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+def _new_parts(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """(language, keys, first parts' keys) of phrases that the filter holds, each only where it first occurs.
+
+    A phrase whose first part differs from the one given before is given again.
+    """
+    given: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    none = np.zeros(0, np.uint64)
+    for kind, keys, left, _ in _grown(batches):
+        kept = can_hold(bits, keys)
+        keys, at = np.unique(keys[kept], return_index=True)
+        left = left[kept][at]
+        known, parts = given.get(kind, (none, none))
+        at = np.searchsorted(known, keys)
+        old = np.zeros(len(keys), bool)
+        inside = at < len(known)
+        old[inside] = known[at[inside]] == keys[inside]
+        same = old.copy()
+        same[old] = parts[at[old]] == left[old]
+        given[kind] = np.insert(known, at[~old], keys[~old]), np.insert(parts, at[~old], left[~old])
+        yield kind, keys[~same], left[~same]
+
+
 def _with_parts(found: DataFrame, relation: DataFrame, bits: np.ndarray) -> DataFrame:
     """Add the key of all words but the last to frequent groups: ``left``, and ``_other`` if it differs somewhere."""
     shared = found.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for kind, keys, left, _ in _grown(batches):
-            kept = can_hold(shared.value, keys)
-            some, at = np.unique(keys[kept], return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(some), pa.string()), _long(some), _long(left[kept][at])], ["kind", "key", "left"])
+        for kind, keys, left in _new_parts(batches, shared.value):
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(keys), pa.string()), _long(keys), _long(left)], ["kind", "key", "left"])
 
     parts = relation.mapInArrow(run, "kind string, key long, left long").groupBy("kind", "key")
     return found.join(parts.agg(F.min("left").alias("left"), F.max("left").alias("_other")), ["kind", "key"])
@@ -240,7 +262,7 @@ def phrase_counts(
                 yield _relation(kind, keys[kept], places[kept])
 
         relation = texts.mapInArrow(first_places, _RELATION) if relation is None else relation.mapInArrow(next_places, _RELATION)
-        relation = stored_copy(relation, "phrase-places")
+        relation = stored_copy(relation, "phrase-places", **_LONG_ROWS)
         found, bits = _frequent(_count_grown(relation), min_count)
         if bits is None:
             break

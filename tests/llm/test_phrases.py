@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rechargeflow.llm import phrases as P
@@ -79,3 +81,37 @@ def test_colliding_words_are_counted_again(spark, monkeypatch):
     rows = [("en", "good morning. morning. good")] * 12
     got = P.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=10).collect()
     assert list(map(tuple, got)) == plain(rows, 10)
+
+
+def test_places_are_stored_in_small_row_groups(spark, monkeypatch):
+    """A few long rows of places must not end up in one row group, which readers hold in memory."""
+    copies, stored_copy = {}, P.stored_copy
+
+    def noted(df, name, **options):
+        copies[name] = stored_copy(df, name, **options)
+        return copies[name]
+
+    monkeypatch.setattr(P, "stored_copy", noted)
+    monkeypatch.setitem(P._LONG_ROWS, "parquet.block.size", "1000000")
+    texts = [(f"l{i}", " ".join(map(str, range(i * 10_000, (i + 1) * 10_000)))) for i in range(30)]
+    P.phrase_counts(spark.createDataFrame(texts, "lang string, text string").coalesce(1), 1, 2, "text", "lang")
+    (file,) = copies["phrase-places"].inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert groups.num_rows == 30 and groups.num_row_groups > 1
+
+
+def test_first_parts_are_given_once(monkeypatch):
+    monkeypatch.setattr(P, "can_hold", lambda bits, keys: np.ones(len(keys), bool))
+    texts = [("en", b"a b c a b"), ("en", b"a b c d"), ("de", b"a b"), ("en", b"d a b")]
+    pieces = [(kind, *P.split_words(text)[::3]) for kind, text in texts]
+    got = [(kind, set(zip(keys.tolist(), left.tolist()))) for kind, keys, left in P._new_parts((P._relation(*p) for p in pieces), None)]
+    word = dict(zip("abcd", P.split_words(b"a b c d")[0].reshape(4, 1)))
+    pair = lambda x: (int(P.joined_keys(word[x[:1]], word[x[1:]])[0]), int(word[x[:1]][0]))
+    assert got == [("en", {pair("ab"), pair("bc"), pair("ca")}), ("en", {pair("cd")}), ("de", {pair("ab")}), ("en", {pair("da")})]
+
+
+def test_differing_first_parts_are_given_again(monkeypatch):
+    monkeypatch.setattr(P, "can_hold", lambda bits, keys: np.ones(len(keys), bool))
+    grown = [("en", np.array([5, 7], np.uint64), np.array(left, np.uint64), None) for left in ([1, 2], [1, 3], [1, 2])]
+    monkeypatch.setattr(P, "_grown", lambda batches: iter(grown))
+    assert [list(zip(k.tolist(), left.tolist())) for _, k, left in P._new_parts(None, None)] == [[(5, 1), (7, 2)], [(7, 3)], []]
